@@ -54,7 +54,7 @@ def _fix_long(x: Column) -> Column:
             lambda d: _render(d, exponent, x < 0, plain),
         )
 
-    return F.when(F.size(exact) > 0, _let(F.element_at(exact, 1), from_e))
+    return F.when(F.size(exact) > 0, _let(F.try_element_at(exact, F.lit(1)), from_e))
 
 
 def double_text(c) -> Column:

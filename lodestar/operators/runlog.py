@@ -66,7 +66,7 @@ def error_class(message) -> F.Column:
     """Text before the first ':' of the last non-blank line; 'unknown' otherwise."""
     msg = F.col(message) if isinstance(message, str) else message
     lines = F.filter(F.split(msg, "\n"), lambda line: strip_ws(line) != "")
-    last = F.element_at(lines, -1)
+    last = F.try_element_at(lines, F.lit(-1))
     return (
         F.when(msg.isNull() | (F.size(lines) == 0), F.lit("unknown"))
         .when(F.instr(last, ":") > 0, strip_ws(F.substring_index(last, ":", 1)))

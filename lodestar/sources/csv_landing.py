@@ -43,7 +43,7 @@ def unquote(field: Column) -> Column:
 
 def header_columns(content: Column) -> Column:
     """Header field names, lower-cased and stripped; empty when there is no header."""
-    header = F.element_at(_lines(content), 1)
+    header = F.try_element_at(_lines(content), F.lit(1))
     names = F.transform(split_fields(header), lambda f: F.lower(strip_ws(unquote(strip_ws(f)))))
     return F.when(header.isNull(), F.array().cast("array<string>")).otherwise(names)
 
