@@ -27,45 +27,47 @@ _INT_MIN = -(2**31)
 _INT_MAX = 2**31 - 1
 
 
-def parse_date(c) -> Column:
-    """Parse ISO date text; a missing month or day is 1, time is dropped."""
-    t = strip_ws(_col(c))
-    y = F.regexp_extract(t, DATE_PATTERN, 1)
-    m = F.regexp_extract(t, DATE_PATTERN, 2)
-    d = F.regexp_extract(t, DATE_PATTERN, 3)
-    text = F.concat_ws(
-        "-",
-        y,
-        F.lpad(F.when(m == "", F.lit("1")).otherwise(m), 2, "0"),
-        F.lpad(F.when(d == "", F.lit("1")).otherwise(d), 2, "0"),
-    )
-    return F.when(t.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
-
-
-def _number_text(c) -> tuple[Column, Column]:
-    t = strip_ws(_col(c))
+def parse_date(c, stripped: bool = False) -> Column:
+    """Parse ISO date text; a missing month or day is 1, time is dropped.
+
+    The exact-form guard runs first; Spark's date cast then checks the
+    calendar (month 1-12, day in month) and ignores the time part.
+    """
+    t = _col(c) if stripped else strip_ws(_col(c))
+    return F.when(t.rlike(DATE_PATTERN), t.try_cast("date"))
+
+
+def _number_text(c, stripped: bool = False) -> tuple[Column, Column]:
+    t = _col(c) if stripped else strip_ws(_col(c))
     return t, t.rlike(NUMBER_PATTERN)
 
 
-def parse_double(c) -> Column:
+def parse_double(c, stripped: bool = False) -> Column:
     """Parse decimal text to the nearest double; everything else is null."""
-    t, ok = _number_text(c)
+    t, ok = _number_text(c, stripped)
     return F.when(ok, t.cast("double"))
 
 
+def year_decimal(c, stripped: bool = False) -> Column:
+    """The exact decimal value of a year text that is a number, else null."""
+    t, ok = _number_text(c, stripped)
+    return F.when(ok, t.try_cast("decimal(38,18)"))
 
 
-def parse_year(c) -> Column:
-    """Parse a whole number that fits in 32 bits; fractions and others are null."""
-    t, ok = _number_text(c)
-    dec = F.when(ok, t.try_cast("decimal(38,18)"))
+def year_from_decimal(dec: Column) -> Column:
     whole = dec == F.floor(dec)
-    in_range = dec.between(_INT_MIN, _INT_MAX)
-    return F.when(whole & in_range, dec.cast("int"))
+    return F.when(whole & dec.between(_INT_MIN, _INT_MAX), dec.cast("int"))
 
 
-def year_is_fractional(c) -> Column:
-    """True for a number with a non-zero fractional part inside the 32-bit range."""
-    t, ok = _number_text(c)
-    dec = F.when(ok, t.try_cast("decimal(38,18)"))
+def fractional_from_decimal(dec: Column) -> Column:
     return F.coalesce((dec != F.floor(dec)) & dec.between(_INT_MIN, _INT_MAX), F.lit(False))
+
+
+def parse_year(c, stripped: bool = False) -> Column:
+    """Parse a whole number that fits in 32 bits; fractions and others are null."""
+    return year_from_decimal(year_decimal(c, stripped))
+
+
+def year_is_fractional(c, stripped: bool = False) -> Column:
+    """True for a number with a non-zero fractional part inside the 32-bit range."""
+    return fractional_from_decimal(year_decimal(c, stripped))

@@ -58,17 +58,24 @@ def _fix_long(x: Column) -> Column:
 
 
 def double_text(c) -> Column:
-    """Shortest round-trip text of a double, in Java's plain/scientific layout."""
+    """Shortest round-trip text of a double, in Java's plain/scientific layout.
+
+    Java's text is kept unless it is at least 17 characters long, the only
+    case where it can carry 16 or more significant digits; the rare long ones
+    go through the shortest-precision search.
+    """
     x = _col(c)
+    java = x.cast("string")
 
-    def pick(java: Column) -> Column:
-        sig = F.regexp_replace(F.regexp_replace(F.regexp_extract(java, r"^-?([0-9.]+)", 1), r"\.", ""), "^0+", "")
-        return F.when(F.length(sig) >= 16, F.coalesce(_fix_long(x), java)).otherwise(java)
+    def pick(text: Column) -> Column:
+        sig = F.regexp_replace(F.regexp_replace(F.regexp_extract(text, r"^-?([0-9.]+)", 1), r"\.", ""), "^0+", "")
+        return F.when(F.length(sig) >= 16, F.coalesce(_fix_long(x), text)).otherwise(text)
 
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(x == 0, F.lit("0.0"))
-        .otherwise(_let(x.cast("string"), pick))
+        .when(F.length(java) >= 17, _let(java, pick))
+        .otherwise(java)
     )
 
 

@@ -32,7 +32,7 @@ SPEC = EXOPLANETS
 
 
 def _feed(spark, d):
-    return read_table(spark, d, "planet_feed")
+    return read_table(spark, d, "planet_feed", spread_rows=True)
 
 
 def _extracts(spark, d):
@@ -129,7 +129,7 @@ def audit_stamp(spark: SparkSession, d: str) -> DataFrame:
 
 def lowercase_columns(spark: SparkSession, d: str) -> DataFrame:
     """Each landed CSV file's header names in lower case."""
-    return lowercase_header(read_table(spark, d, "extract_files"))
+    return lowercase_header(read_table(spark, d, "extract_files", spread_rows=True))
 
 
 def quarantine_rows(spark: SparkSession, d: str) -> DataFrame:
@@ -140,7 +140,7 @@ def quarantine_rows(spark: SparkSession, d: str) -> DataFrame:
 
 def csv_extract(spark: SparkSession, d: str) -> DataFrame:
     """Every landed CSV file parsed into text rows of the catalogue columns."""
-    return parse_csv_files(read_table(spark, d, "extract_files"))
+    return parse_csv_files(read_table(spark, d, "extract_files", spread_rows=True))
 
 
 # --- feed profiles --------------------------------------------------------
@@ -515,7 +515,7 @@ def rebuild_dimension(spark: SparkSession, d: str) -> DataFrame:
 
 def load_csv_landing(spark: SparkSession, d: str) -> DataFrame:
     """Raw landed CSV files loaded one run per file, in landing order."""
-    feed, extracts = files_as_feed(read_table(spark, d, "extract_files"))
+    feed, extracts = files_as_feed(read_table(spark, d, "extract_files", spread_rows=True))
     wh = _seeded(spark, d, "csv_landing")
     replay(wh, feed, extracts)
     return wh.dimension()

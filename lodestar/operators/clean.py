@@ -11,7 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.functions.coerce import parse_date, parse_double, parse_year, year_is_fractional
+from lodestar.functions.coerce import (
+    fractional_from_decimal,
+    parse_date,
+    parse_double,
+    year_decimal,
+    year_from_decimal,
+)
 from lodestar.functions.hashing import row_hash
 from lodestar.functions.text import null_if_token, strip_ws
 from lodestar.spec import EXOPLANETS, EntitySpec
@@ -43,26 +49,32 @@ def typed_rows(feed: DataFrame, spec: EntitySpec = EXOPLANETS) -> DataFrame:
 
     Texts equal to a missing-value token are null; the key is stripped; the
     date, year and measures are parsed leniently; other texts stay verbatim.
+    Stripping, parsing and the year's integer check are separate projections:
+    each stays small enough for whole-stage code generation, and Catalyst
+    keeps them apart because each stripped text is used more than once.
     """
-    cols = [F.col(c) for c in feed.columns if c not in spec.business]
-    typed = []
-    for name in spec.business:
-        raw = null_if_token(name)
-        if name == spec.key:
-            typed.append(strip_ws(raw).alias(name))
-        elif name == spec.watermark:
-            typed.append(parse_date(raw).alias(name))
-        elif name == spec.year:
-            typed.append(parse_year(raw).alias(name))
-        elif name in spec.measures:
-            typed.append(parse_double(raw).alias(name))
-        else:
-            typed.append(raw.alias(name))
-    return feed.select(
-        *cols,
-        *typed,
-        year_is_fractional(null_if_token(spec.year)).alias("fractional"),
-    ).withColumn("keyed", F.col(spec.key).isNotNull() & (F.col(spec.key) != ""))
+    others = [c for c in feed.columns if c not in spec.business]
+    parsed = [spec.watermark, spec.year, *spec.measures]
+    stripped = feed.select(
+        *others,
+        *[null_if_token(c).alias(c) for c in spec.business if c not in parsed and c != spec.key],
+        strip_ws(null_if_token(spec.key)).alias(spec.key),
+        *[strip_ws(null_if_token(c)).alias(f"_s_{c}") for c in parsed],
+    )
+    typed = stripped.select(
+        *others,
+        *[c for c in spec.business if c not in parsed],
+        parse_date(F.col(f"_s_{spec.watermark}"), stripped=True).alias(spec.watermark),
+        year_decimal(F.col(f"_s_{spec.year}"), stripped=True).alias("_year_dec"),
+        *[parse_double(F.col(f"_s_{m}"), stripped=True).alias(m) for m in spec.measures],
+    )
+    dec = F.col("_year_dec")
+    return typed.select(
+        *others,
+        *[year_from_decimal(dec).alias(c) if c == spec.year else F.col(c) for c in spec.business],
+        fractional_from_decimal(dec).alias("fractional"),
+        (F.col(spec.key).isNotNull() & (F.col(spec.key) != "")).alias("keyed"),
+    )
 
 
 def fractional_extracts(typed: DataFrame) -> DataFrame:

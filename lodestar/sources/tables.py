@@ -7,9 +7,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``; zone-less timestamps stay TIMESTAMP_NTZ."""
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin an input that plans to fewer tasks than the cluster has cores.
+
+    A landing of many files already scans in many tasks and is left alone; a
+    single unsplittable file would otherwise be typed and hashed by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, folder: str, name: str, spread_rows: bool = False) -> DataFrame:
+    """Read ``<folder>/<name>.parquet``; zone-less timestamps stay TIMESTAMP_NTZ.
+
+    ``spread_rows`` spreads a large raw input over all cores (see ``spread``).
+    """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if spread_rows:
+        df = spread(df)
     casts = {
         f.name: F.col(f.name).cast(TimestampNTZType())
         for f in df.schema.fields
