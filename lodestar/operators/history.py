@@ -64,3 +64,37 @@ def most_revised(history: DataFrame, top: int = 20, spec: EntitySpec = EXOPLANET
         .orderBy(F.desc("versions"), F.asc(k))
         .limit(top)
     )
+
+
+_SUCCESS_STAGE = (
+    "SELECT * FROM stage_rows WHERE source_run_id IN (SELECT id FROM load_runs WHERE status = 'SUCCESS')"
+)
+_BUSINESS = "hostname, discoverymethod, disc_year, disc_pubdate, pl_orbper, pl_rade, pl_bmasse, st_teff, sy_dist"
+_VERSIONS = (
+    f"WITH s AS ({_SUCCESS_STAGE}), "
+    "m AS (SELECT *, CASE WHEN lag(source_row_hash) OVER (PARTITION BY pl_name ORDER BY load_dttm, source_run_id, id) "
+    "IS DISTINCT FROM source_row_hash THEN 1 ELSE 0 END AS st FROM s), "
+    "v AS (SELECT *, CAST(sum(st) OVER (PARTITION BY pl_name ORDER BY load_dttm, source_run_id, id "
+    "ROWS UNBOUNDED PRECEDING) AS INTEGER) AS version FROM m), "
+    "f AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY pl_name, version "
+    "ORDER BY load_dttm, source_run_id, id) = 1), "
+    "c AS (SELECT pl_name, version, count(*) AS runs FROM v GROUP BY pl_name, version) "
+    "SELECT f.pl_name, f.version, f.source_row_hash, f.load_dttm AS valid_from, "
+    "lead(f.load_dttm) OVER (PARTITION BY f.pl_name ORDER BY f.version) AS valid_to, c.runs, "
+    + ", ".join(f"f.{c}" for c in _BUSINESS.split(", "))
+    + " FROM f JOIN c USING (pl_name, version)"
+)
+
+# Reference SQL (DuckDB, over views named like the tables) stating what the
+# staging-history queries return.
+REFERENCE_SQL = {
+    "latest_staged_values": (
+        f"SELECT pl_name, {_BUSINESS}, source_row_hash, source_run_id, load_dttm FROM ({_SUCCESS_STAGE}) "
+        "QUALIFY row_number() OVER (PARTITION BY pl_name ORDER BY load_dttm DESC, source_run_id DESC, id DESC) = 1"
+    ),
+    "planet_version_history": _VERSIONS,
+    "most_revised_planets": (
+        f"SELECT pl_name, count(*) AS versions, min(valid_from) AS first_valid_from, max(valid_from) AS last_valid_from "
+        f"FROM ({_VERSIONS}) GROUP BY pl_name ORDER BY versions DESC, pl_name LIMIT 20"
+    ),
+}

@@ -108,3 +108,32 @@ def unchanged_rows(dimension: DataFrame, source: DataFrame, spec: EntitySpec = E
 def untouched_rows(dimension: DataFrame, source: DataFrame, spec: EntitySpec = EXOPLANETS) -> DataFrame:
     """Dimension rows whose key the source does not deliver."""
     return dimension.join(source.select(spec.key), spec.key, "left_anti")
+
+
+_RUN = (
+    "(SELECT max(source_run_id) FROM stage_rows WHERE source_run_id IN "
+    "(SELECT id FROM load_runs WHERE status = 'SUCCESS'))"
+)
+_ATTRS = ["hostname", "discoverymethod", "disc_year", "disc_pubdate", "pl_orbper", "pl_rade", "pl_bmasse", "st_teff", "sy_dist"]
+
+# Reference SQL (DuckDB, over views named like the tables) stating what the
+# merge listings return for the latest successful staged run.
+REFERENCE_SQL = {
+    "stage_run_scan": (
+        "SELECT pl_name, " + ", ".join(_ATTRS) + f", source_row_hash FROM stage_rows WHERE source_run_id = {_RUN}"
+    ),
+    "merge_new_rows": (
+        "SELECT pl_name, " + ", ".join(_ATTRS) + ", source_row_hash FROM stage_rows s "
+        f"WHERE source_run_id = {_RUN} AND NOT EXISTS (SELECT 1 FROM planet_dim d WHERE d.pl_name = s.pl_name)"
+    ),
+    "merge_unchanged_rows": (
+        "SELECT DISTINCT d.id, d.pl_name, d.last_seen_dttm FROM planet_dim d JOIN stage_rows s "
+        f"ON s.pl_name = d.pl_name AND s.source_row_hash = d.source_row_hash WHERE s.source_run_id = {_RUN}"
+    ),
+    "merge_changed_rows": (
+        "SELECT d.id, d.pl_name, d.source_row_hash AS old_hash, s.source_row_hash AS new_hash, CAST("
+        + " + ".join(f"CAST(d.{c} IS DISTINCT FROM s.{c} AS INTEGER)" for c in _ATTRS)
+        + " AS INTEGER) AS changed_columns FROM planet_dim d JOIN stage_rows s ON s.pl_name = d.pl_name "
+        f"WHERE s.source_run_id = {_RUN} AND s.source_row_hash <> d.source_row_hash"
+    ),
+}

@@ -301,3 +301,22 @@ def refuse_violations(violations: DataFrame) -> None:
     if bad:
         listed = ", ".join(f"{r['rule']} on {r['column_name']} in extract {r['extract_id']}: {r['violations']}" for r in bad)
         raise ConstraintViolation(f"batch refused: {listed}")
+
+
+_TEXT_COLS = "pl_name, hostname, discoverymethod, disc_year, disc_pubdate, pl_orbper, pl_rade, pl_bmasse, st_teff, sy_dist"
+
+# Reference SQL (DuckDB, over views named like the tables) stating what the
+# plain-text profiles return.
+REFERENCE_SQL = {
+    "exact_duplicate_lines": (
+        f"SELECT extract_id, pl_name, count(*) AS copies, min(line_no) AS first_line, max(line_no) AS last_line "
+        f"FROM planet_feed GROUP BY extract_id, {_TEXT_COLS} HAVING count(*) > 1"
+    ),
+    "landing_gaps": (
+        "SELECT * FROM (SELECT extract_id, lag(extract_id) OVER w AS previous_id, "
+        "date_diff('microsecond', lag(landed_at) OVER w, landed_at) / 3.6e9 AS hours_since, "
+        "extract_id NOT IN (SELECT DISTINCT extract_id FROM planet_feed) AS blank, "
+        "requested_cutoff IS NULL AS full_scan FROM feed_extracts WINDOW w AS (ORDER BY landed_at, extract_id)) "
+        "WHERE previous_id IS NOT NULL"
+    ),
+}

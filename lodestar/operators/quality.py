@@ -57,3 +57,20 @@ def batch_metrics(batches: DataFrame, spec: EntitySpec = EXOPLANETS) -> DataFram
     return batches.groupBy("extract_id").agg(
         F.count("*").alias("rows_staged"), F.max(spec.watermark).alias("watermark_after")
     )
+
+
+# Reference SQL (DuckDB, over views named like the tables) stating what the
+# checks return.
+REFERENCE_SQL = {
+    "check_row_count": "SELECT count(*) AS dim_row_count FROM planet_dim",
+    "check_key_duplicates": "SELECT pl_name, count(*) AS cnt FROM planet_dim GROUP BY pl_name HAVING count(*) > 1",
+    "check_stage_duplicates": (
+        "SELECT source_run_id, pl_name, disc_pubdate, count(*) AS cnt FROM stage_rows "
+        "GROUP BY source_run_id, pl_name, disc_pubdate HAVING count(*) > 1"
+    ),
+    "duplicate_gate": (
+        "SELECT count(*) AS duplicate_count FROM "
+        "(SELECT pl_name FROM planet_dim GROUP BY pl_name HAVING count(*) > 1)"
+    ),
+    "high_watermark": "SELECT max(disc_pubdate) AS watermark FROM planet_dim",
+}

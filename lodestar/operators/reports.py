@@ -79,3 +79,27 @@ def heavy_hitters(feed: DataFrame, share: float = 0.01, spec: EntitySpec = EXOPL
     per = keyed.groupBy(spec.key).agg(F.count("*").alias("approx_rows"))
     total = keyed.count()
     return per.where(F.col("approx_rows") >= F.lit(share * total))
+
+
+_VIEW_SELECT = (
+    "SELECT pl_name AS planet_name, hostname AS host_star_name, discoverymethod AS discovery_method, "
+    "disc_year AS discovery_year, disc_pubdate AS discovery_publication_date, pl_orbper AS orbital_period_days, "
+    "pl_rade AS planet_radius_earth, pl_bmasse AS planet_mass_earth, st_teff AS star_temperature_kelvin, "
+    "sy_dist AS system_distance_parsec, first_seen_dttm, last_seen_dttm FROM planet_dim WHERE is_current"
+)
+
+# Reference SQL (DuckDB, over views named like the tables) stating what the
+# view and its reports return.
+REFERENCE_SQL = {
+    "current_view": _VIEW_SELECT,
+    "discoveries_by_year_method": (
+        f"SELECT discovery_year, discovery_method, count(*) AS planets, count(planet_radius_earth) AS with_radius, "
+        f"avg(planet_radius_earth) AS avg_radius_earth, avg(planet_mass_earth) AS avg_mass_earth "
+        f"FROM ({_VIEW_SELECT}) GROUP BY discovery_year, discovery_method"
+    ),
+    "planets_per_host": (
+        f"SELECT host_star_name, count(*) AS planets, min(system_distance_parsec) AS nearest_distance_parsec, "
+        f"count(DISTINCT discovery_method) AS methods FROM ({_VIEW_SELECT}) WHERE host_star_name IS NOT NULL "
+        f"GROUP BY host_star_name ORDER BY planets DESC, host_star_name LIMIT 20"
+    ),
+}

@@ -108,3 +108,49 @@ def run_history_daily(log: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(status == "SUCCESS", F.col("rows_loaded"))), F.lit(0)).cast("long").alias("rows_loaded"),
         F.max("watermark_after").alias("max_watermark_after"),
     )
+
+
+# Reference SQL (DuckDB, over views named like the tables) stating what the
+# run-log analyses return.
+REFERENCE_SQL = {
+    "recent_runs": (
+        "SELECT id, entity_name, status, rows_loaded, watermark_before, watermark_after, start_time, end_time, "
+        "error_message FROM load_runs ORDER BY id DESC LIMIT 20"
+    ),
+    "stale_runs": (
+        "SELECT id, entity_name, start_time, superseded_by FROM (SELECT *, lead(id) OVER "
+        "(PARTITION BY entity_name ORDER BY start_time, id) AS superseded_by FROM load_runs) "
+        "WHERE status = 'RUNNING' AND superseded_by IS NOT NULL"
+    ),
+    "run_duration_stats": (
+        "SELECT entity_name, status, count(*) AS runs, count(end_time) AS finished, "
+        "min(date_diff('microsecond', start_time, end_time) / 1e6) AS min_seconds, "
+        "max(date_diff('microsecond', start_time, end_time) / 1e6) AS max_seconds, "
+        "avg(date_diff('microsecond', start_time, end_time) / 1e6) AS avg_seconds, "
+        "coalesce(sum(rows_loaded), 0) AS rows_loaded_total FROM load_runs GROUP BY entity_name, status"
+    ),
+    "run_history_daily": (
+        "SELECT entity_name, CAST(start_time AS DATE) AS run_date, count(*) AS runs, "
+        "count(*) FILTER (WHERE status = 'SUCCESS') AS succeeded, count(*) FILTER (WHERE status = 'FAILED') AS failed, "
+        "count(*) FILTER (WHERE status = 'RUNNING') AS running, "
+        "coalesce(sum(rows_loaded) FILTER (WHERE status = 'SUCCESS'), 0) AS rows_loaded, "
+        "max(watermark_after) AS max_watermark_after FROM load_runs GROUP BY entity_name, CAST(start_time AS DATE)"
+    ),
+    "stage_log_reconcile": (
+        "WITH s AS (SELECT source_run_id AS run_id, count(*) AS staged FROM stage_rows GROUP BY source_run_id), "
+        "j AS (SELECT coalesce(l.id, s.run_id) AS run_id, l.status, l.rows_loaded, coalesce(s.staged, 0) AS staged "
+        "FROM load_runs l FULL OUTER JOIN s ON l.id = s.run_id) "
+        "SELECT run_id, status, rows_loaded, staged, CASE "
+        "WHEN (status = 'SUCCESS' AND rows_loaded = staged) OR (status <> 'SUCCESS' AND staged = 0) THEN 'ok' "
+        "WHEN status <> 'SUCCESS' AND staged > 0 THEN 'orphan_stage' ELSE 'mismatch' END AS verdict FROM j"
+    ),
+    "watermark_regressions": (
+        "WITH m AS (SELECT *, last_value(CASE WHEN status = 'SUCCESS' THEN watermark_after END IGNORE NULLS) OVER "
+        "(PARTITION BY entity_name ORDER BY start_time, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS expected "
+        "FROM load_runs), k AS (SELECT *, watermark_after < watermark_before AS backwards, "
+        "expected IS NOT NULL AND watermark_before IS DISTINCT FROM expected AS gap FROM m) "
+        "SELECT id, entity_name, CASE WHEN backwards THEN 'backwards' ELSE 'gap' END AS kind, watermark_before, "
+        "CASE WHEN backwards THEN NULL ELSE expected END AS expected_before FROM k "
+        "WHERE coalesce(backwards, false) OR gap"
+    ),
+}
