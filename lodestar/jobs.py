@@ -203,8 +203,19 @@ def missed_corrections(spark: SparkSession, d: str) -> DataFrame:
 
 
 def enforce_constraints(spark: SparkSession, d: str) -> DataFrame:
+    """Per batch and rule, the violations of the stored-table rules.
+
+    The batches are then written only if no rule is broken; a refused write
+    leaves nothing behind.
+    """
     rows = C.clean_batches(_feed(spark, d), _extracts(spark, d)).rows
-    return P.enforce_constraints(rows)
+    wh = Warehouse(spark, new_warehouse_root(spark, "constraints"), SPEC)
+    violations = wh.record("violations", P.enforce_constraints(rows))
+    try:
+        P.write_if_valid(rows, violations, f"{wh.outputs_path}/batches")
+    except P.ConstraintViolation:
+        pass  # the refusal is the expected outcome on dirty batches; the counts say why
+    return violations
 
 
 def batch_metrics(spark: SparkSession, d: str) -> DataFrame:
@@ -277,11 +288,9 @@ def approx_distinct_names_per_extract(spark: SparkSession, d: str) -> DataFrame:
 
 
 def approx_measure_quantiles(spark: SparkSession, d: str) -> DataFrame:
+    """Approximate quartiles and 99th percentile of each measure of the reporting view."""
     view = R.current_view(_dim(spark, d))
-    return R.approx_measure_quantiles(view, [SPEC.view_names[m] for m in SPEC.measures]).withColumn(
-        "column_name",
-        F.create_map(*[x for m in SPEC.measures for x in (F.lit(SPEC.view_names[m]), F.lit(m))])[F.col("column_name")],
-    )
+    return R.approx_measure_quantiles(view, [SPEC.view_names[m] for m in SPEC.measures])
 
 
 def approx_hot_names(spark: SparkSession, d: str) -> DataFrame:

@@ -295,6 +295,12 @@ class ConstraintViolation(ValueError):
     """A batch broke a stored-table rule; nothing was written."""
 
 
+def write_if_valid(rows: DataFrame, violations: DataFrame, path: str) -> None:
+    """Write ``rows`` to ``path`` only when ``violations`` is empty."""
+    refuse_violations(violations)
+    rows.write.mode("overwrite").parquet(path)
+
+
 def refuse_violations(violations: DataFrame) -> None:
     """Raise before a write when any rule has violations."""
     bad = violations.limit(5).collect()
