@@ -23,6 +23,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -178,8 +179,19 @@ def replay(
     after staging, leaving their log rows RUNNING, as a stopped process would.
     """
     spec = warehouse.spec
-    spark = warehouse.spark
     typed, survivors = batch_candidates(feed, spec)
+    # Used by the profiles, the id assignment's range sampling and its
+    # checkpoint; kept for the replay (spilling to disk, rebuilt from lineage
+    # if an executor is lost) instead of being cleaned three times.
+    survivors = survivors.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _replay(warehouse, typed, survivors, extracts, run_ids, halt_after_staging)
+    finally:
+        survivors.unpersist()
+
+
+def _replay(warehouse, typed, survivors, extracts, run_ids, halt_after_staging) -> ReplayResult:
+    spec = warehouse.spec
     profiles = extract_profiles(typed, survivors, extracts, spec)
     if not profiles:
         return ReplayResult()
