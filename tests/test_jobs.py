@@ -166,3 +166,10 @@ def test_case_variants_and_republished(spark, case):
                 best = d
     got = {(r.pl_name, r.extract_id): (r.previous_date, r.new_date) for r in jobs.republished_planets(spark, folder).collect()}
     assert got == want
+
+
+def test_current_view_is_reachable_from_sql(spark, case):
+    folder, t = case
+    jobs.current_view(spark, folder)
+    n = spark.sql("SELECT count(*) AS n FROM vw_exoplanets_latest").first().n
+    assert n == int(t["planet_dim"]["is_current"].sum())
