@@ -22,7 +22,7 @@ from lodestar.operators import quality as Q
 from lodestar.operators import reports as R
 from lodestar.operators import runlog as L
 from lodestar.operators.keys import assign_ordered_ids
-from lodestar.plans.replay import RunFailed, replay, run_once
+from lodestar.plans.replay import RunFailed, preview, replay, run_once
 from lodestar.sources.csv_landing import files_as_feed, lowercase_header, parse_csv_files
 from lodestar.sources.tables import max_value, read_table
 from lodestar.sources.warehouse import Warehouse, new_warehouse_root
@@ -507,6 +507,12 @@ def catch_up_load(spark: SparkSession, d: str) -> DataFrame:
     return wh.dimension()
 
 
+def catch_up_preview(spark: SparkSession, d: str) -> DataFrame:
+    """Dry run of the catch-up: each planned run's outcome, watermarks and error, nothing written."""
+    wh = Warehouse(spark, new_warehouse_root(spark, "preview"), SPEC, seed_dimension=_dim(spark, d), seed_log=_runs(spark, d))
+    return preview(wh, _feed(spark, d), _extracts(spark, d))
+
+
 def catch_up_run_log(spark: SparkSession, d: str) -> DataFrame:
     """The run-log rows the catch-up replay writes, one per extract."""
     wh = _seeded(spark, d, "catch_up_log")

@@ -150,6 +150,27 @@ def plan_runs(profiles: list, watermark: dt.date | None, run_ids: list[int], ent
     return runs
 
 
+def preview(warehouse: Warehouse, feed: DataFrame, extracts: DataFrame) -> DataFrame:
+    """What a replay of ``extracts`` would do, one row per run, writing nothing."""
+    spec = warehouse.spec
+    typed, survivors = batch_candidates(feed, spec)
+    profiles = extract_profiles(typed, survivors, extracts, spec)
+    first = warehouse.next_run_id()
+    watermark = warehouse.dimension().agg(F.max(spec.watermark)).first()[0]
+    runs = plan_runs(profiles, watermark, list(range(first, first + len(profiles))), spec.entity_name)
+    rows = [
+        (r["id"], r["extract_id"], r["start_time"], r["status"], r["watermark_before"],
+         (midnight(r["batch_max"]) or r["watermark_before"]) if r["status"] == "SUCCESS" else None,
+         r["stage"], r["merge"], r["error_message"])
+        for r in runs
+    ]
+    return warehouse.spark.createDataFrame(
+        rows,
+        "run_id long, extract_id long, start_time timestamp_ntz, status string, watermark_before timestamp_ntz, "
+        "watermark_after timestamp_ntz, stages boolean, merges boolean, error_message string",
+    )
+
+
 def _batch_rows(survivors: DataFrame, runs: list[dict], spec: EntitySpec) -> DataFrame:
     spark = survivors.sparkSession
     staged = [(r["extract_id"], r["id"], r["watermark_date"], r["start_time"]) for r in runs if r["stage"]]

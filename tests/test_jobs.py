@@ -173,3 +173,10 @@ def test_current_view_is_reachable_from_sql(spark, case):
     jobs.current_view(spark, folder)
     n = spark.sql("SELECT count(*) AS n FROM vw_exoplanets_latest").first().n
     assert n == int(t["planet_dim"]["is_current"].sum())
+
+
+def test_catch_up_preview_matches_the_log(spark, case):
+    folder, _ = case
+    plan = {r.run_id: (r.status, r.watermark_before, r.watermark_after) for r in jobs.catch_up_preview(spark, folder).collect()}
+    log = {r.id: (r.status, r.watermark_before, r.watermark_after) for r in jobs.catch_up_run_log(spark, folder).collect()}
+    assert plan == log
