@@ -29,7 +29,11 @@ from lodestar.operators.clean import keep_last
 from lodestar.spec import EXOPLANETS, RUN_LOG_SCHEMA, EntitySpec
 
 _VERSIONS_SCHEMA = StructType(
-    [StructField("version", LongType(), False), StructField("path", StringType(), False)]
+    [
+        StructField("version", LongType(), False),
+        StructField("path", StringType(), False),
+        StructField("published_ns", LongType(), False),
+    ]
 )
 _EVENT_FIELDS = [StructField("event_no", LongType(), False), StructField("extract_id", LongType(), True)]
 LOG_EVENT_SCHEMA = StructType(RUN_LOG_SCHEMA.fields + _EVENT_FIELDS)
@@ -89,27 +93,37 @@ class Warehouse:
     def _empty(self, schema: StructType) -> DataFrame:
         return self.spark.createDataFrame([], schema)
 
-    def dimension_version(self) -> int | None:
+    def _current(self):
         if not path_exists(self.spark, self.versions_path):
             return None
-        return self.spark.read.schema(_VERSIONS_SCHEMA).parquet(self.versions_path).agg(F.max("version")).first()[0]
+        versions = self.spark.read.schema(_VERSIONS_SCHEMA).parquet(self.versions_path)
+        return versions.orderBy(F.desc("version"), F.desc("published_ns")).first()
+
+    def dimension_version(self) -> int | None:
+        current = self._current()
+        return None if current is None else current["version"]
 
     def dimension(self) -> DataFrame:
         """The latest published dimension, else the seed, else an empty one."""
         schema = self.spec.dimension_schema()
-        version = self.dimension_version()
-        if version is not None:
-            return self.spark.read.schema(schema).parquet(f"{self.root}/dimension/v={version}")
+        current = self._current()
+        if current is not None:
+            return self.spark.read.schema(schema).parquet(current["path"])
         if self.seed_dimension is not None:
             return self.seed_dimension.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         return self._empty(schema)
 
     def publish_dimension(self, df: DataFrame, version: int) -> None:
-        """Write a new dimension version, then make it current by one small append."""
+        """Write a new dimension version, then make it current by one small append.
+
+        Every publication gets its own directory, so a version is never
+        written over the directory it was computed from.
+        """
         schema = self.spec.dimension_schema()
-        path = f"{self.root}/dimension/v={version}"
-        df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("overwrite").parquet(path)
-        marker = self.spark.createDataFrame([(int(version), path)], _VERSIONS_SCHEMA)
+        stamp = time.time_ns()
+        path = f"{self.root}/dimension/v={version}-{stamp}-{uuid.uuid4().hex[:8]}"
+        df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("errorifexists").parquet(path)
+        marker = self.spark.createDataFrame([(int(version), path, stamp)], _VERSIONS_SCHEMA)
         marker.coalesce(1).write.mode("append").parquet(self.versions_path)
 
     # staging -----------------------------------------------------------
