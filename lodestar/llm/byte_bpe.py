@@ -13,6 +13,7 @@ import hashlib
 import json
 import os
 import re
+import struct
 
 import numpy as np
 import regex
@@ -20,8 +21,8 @@ from pyspark.sql import DataFrame
 
 from lodestar.llm.shared import per_text
 
-#: Distinct words whose ids a worker remembers; later ones are encoded each time.
-WORDS_REMEMBERED = 500_000
+#: Distinct words whose ids a worker remembers (about 200 bytes each); later ones are encoded each time.
+WORDS_REMEMBERED = 1_200_000
 NO_PAIR = 1 << 62
 
 #: The vocabulary's word pattern, for any text.
@@ -123,7 +124,8 @@ class ByteBpe:
 
     def word(self, word: bytes) -> bytes:
         """A word's ids as little-endian 32-bit numbers."""
-        packed = np.array(self.merge_word(word), "<u4").tobytes()
+        ids = self.merge_word(word)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(self.known) < WORDS_REMEMBERED:
             self.known[word] = packed
         return packed

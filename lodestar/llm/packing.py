@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import functools
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -21,11 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from lodestar.llm.byte_bpe import byte_letters
 from lodestar.llm.shared import arrow_batch, utf8, written
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
-#: Distinct words whose ids a worker remembers; later ones are encoded each time.
-WORDS_REMEMBERED = 500_000
+#: Distinct words whose ids a worker remembers (about 200 bytes each); later ones are encoded each time.
+WORDS_REMEMBERED = 1_200_000
+#: A Latin word with signs after it. Letters and signs are encoded apart, as the tokenizer does.
+WORD_AND_SIGNS = re.compile(rb"((?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([.,;:!?)]*)")
 
 
 class WordIds(dict):
@@ -40,10 +45,21 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
+        self.letters = {b: c for c, b in byte_letters().items()}
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        packed = np.array(ids, "<u4").tobytes()
+        parts = WORD_AND_SIGNS.fullmatch(word)
+        if parts and parts[2]:
+            packed = self[parts[1]] + self[parts[2]]
+        elif parts and (small := word.decode().lower().encode()) != word:
+            packed = self[small]
+        else:
+            if parts:  # Lower-case letters are one word to the model, so no rule needs to look at them.
+                ids = [x.id for x in self.model.tokenize("".join(map(self.letters.__getitem__, word)))]
+            else:
+                ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+            packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(self) < WORDS_REMEMBERED:
             self[word] = packed
         return packed
