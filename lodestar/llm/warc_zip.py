@@ -237,8 +237,11 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                     rows, held = [], 0
             yield arrow_batch(rows, PAGES)
 
-    # Records are dealt out in runs, so each task reads neighbouring ranges.
-    listed = archives.select("path").repartition("path").mapInArrow(places, PLACES)
-    spread = listed.repartition(F.col("path"), F.floor(F.col("at") / (4 << 20))).sortWithinPartitions("path", "at")
+    # Records are dealt out in runs, so each task reads neighbouring ranges. The number of tasks
+    # is given: by the few bytes of a place, adaptive execution would read all records in one.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    listed = archives.select("path").repartition(tasks, "path").mapInArrow(places, PLACES)
+    run_of = F.floor(F.col("at") / (1 << 20))
+    spread = listed.repartition(tasks, F.col("path"), run_of).sortWithinPartitions("path", "at")
     read = spread.mapInArrow(records, PAGES)
     return read if payloads else read.drop("payload")
