@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.llm.shared import arrow_batch, join_small, per_text, utf8, written
+from lodestar.llm.shared import arrow_batch, join_small, per_text, slices, utf8, written
 
 
 def line_key(line: bytes, min_chars: int) -> bytes | None:
@@ -39,7 +39,7 @@ def _posted(min_chars: int):
     """For each document and distinct long line: the hash and the line numbers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows: list[tuple] = []
             ids, tags = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for doc, tag, text in zip(ids, tags, utf8(batch.column(2)), strict=True):

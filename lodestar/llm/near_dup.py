@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.llm.components import components
-from lodestar.llm.shared import arrow_batch, join_small, utf8, window_hashes, word_hashes, written
+from lodestar.llm.shared import arrow_batch, join_small, slices, utf8, window_hashes, word_hashes, written
 
 COORDINATES = 32
 #: Coordinates in which similar documents agree at least. Sets with 75 % in common
@@ -59,7 +59,7 @@ FEATURES = "doc bigint, n_shingles bigint, same binary"
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         rows, signed = [], []
         for doc, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
             items = shingles(text)
@@ -72,7 +72,7 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         rows = zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True)
         yield arrow_batch([(doc, shingles(text).tobytes()) for doc, text in rows], "doc bigint, items binary")
 

@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lodestar.llm.byte_bpe import byte_letters
-from lodestar.llm.shared import arrow_batch, utf8, written
+from lodestar.llm.shared import arrow_batch, slices, utf8, written
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 #: Distinct words whose ids a worker remembers (about 200 bytes each); later ones are encoded each time.
-WORDS_REMEMBERED = 1_200_000
+WORDS_REMEMBERED = 500_000
 #: A Latin word with signs after it. Letters and signs are encoded apart, as the tokenizer does.
 WORD_AND_SIGNS = re.compile(rb"((?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([.,;:!?)]*)")
 
@@ -80,7 +80,7 @@ def tokenised_pieces(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = word_ids(tokenizer_json)
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc, whole in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
                 ids = b"".join(map(known.__getitem__, whole.split())) + end

@@ -47,6 +47,13 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(kind).to_pylist()]
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
+    """The batches in smaller parts, so that few texts are copied at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """One 64-bit hash for each word."""
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
@@ -94,7 +101,7 @@ def per_text(
     names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rest = [c.to_pylist() for c in batch.columns[len(keep) + 1 :]]
             made = arrow_batch([row(*x) for x in zip(utf8(batch.column(len(keep))), *rest, strict=True)], ddl)
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *made.columns], names)
