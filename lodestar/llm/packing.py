@@ -28,7 +28,7 @@ from lodestar.llm.shared import arrow_batch, slices, utf8, written
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 #: Distinct words whose ids a worker remembers (about 200 bytes each); later ones are encoded each time.
-WORDS_REMEMBERED = 500_000
+WORDS_REMEMBERED = 300_000
 #: A Latin word with signs after it. Letters and signs are encoded apart, as the tokenizer does.
 WORD_AND_SIGNS = re.compile(rb"((?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([.,;:!?)]*)")
 
