@@ -49,9 +49,26 @@ def parse_double(c, stripped: bool = False) -> Column:
 
 
 def year_decimal(c, stripped: bool = False) -> Column:
-    """The exact decimal value of a year text that is a number, else null."""
+    """The decimal value of a year text that is a number, else null.
+
+    A fraction too small for the decimal's 18 places is kept as a half, so that
+    it still counts as one.
+    """
     t, ok = _number_text(c, stripped)
-    return F.when(ok, t.try_cast("decimal(38,18)"))
+    value = t.try_cast("decimal(38,18)")
+    half = (F.floor(value) + F.lit(0.5).cast("decimal(2,1)")).cast("decimal(38,18)")
+    return F.when(ok, F.when((value == F.floor(value)) & _has_fraction(t), half).otherwise(value))
+
+
+def _has_fraction(number: Column) -> Column:
+    """Whether digits other than 0 stand behind the point once the exponent has moved it."""
+    mantissa = F.regexp_extract(number, r"^[+-]?([0-9.]+)", 1)
+    exponent = F.coalesce(F.regexp_extract(number, r"[eE]([+-]?\d+)$", 1).try_cast("double"), F.lit(0.0))
+    decimals = F.when(mantissa.contains("."), F.length(F.substring_index(mantissa, ".", -1))).otherwise(0)
+    digits = F.replace(mantissa, F.lit("."), F.lit(""))
+    used = F.regexp_replace(digits, "0+$", "")
+    plain = number.rlike(r"^[+-]?\d+(?:\.0*)?$")
+    return ~plain & (used != "") & (decimals - exponent - (F.length(digits) - F.length(used)) > 0)
 
 
 def year_from_decimal(dec: Column) -> Column:

@@ -205,8 +205,7 @@ def missed_corrections(spark: SparkSession, d: str) -> DataFrame:
 def enforce_constraints(spark: SparkSession, d: str) -> DataFrame:
     """Per batch and rule, the violations of the stored-table rules.
 
-    The batches are then written only if no rule is broken; a refused write
-    leaves nothing behind.
+    Batches that break no rule are then written; the others are refused whole.
     """
     rows = C.clean_batches(_feed(spark, d), _extracts(spark, d)).rows
     wh = Warehouse(spark, new_warehouse_root(spark, "constraints"), SPEC)

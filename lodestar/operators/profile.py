@@ -292,21 +292,23 @@ def enforce_constraints(batches: DataFrame, spec: EntitySpec = EXOPLANETS) -> Da
 
 
 class ConstraintViolation(ValueError):
-    """A batch broke a stored-table rule; nothing was written."""
+    """Some batches broke a stored-table rule; none of their rows was written."""
 
 
 def write_if_valid(rows: DataFrame, violations: DataFrame, path: str) -> None:
-    """Write ``rows`` to ``path`` only when ``violations`` is empty."""
+    """Write the batches (extracts) without violations to ``path``, then raise if any was refused."""
+    refused = violations.select("extract_id").distinct()
+    rows.join(refused, "extract_id", "left_anti").write.mode("overwrite").parquet(path)
     refuse_violations(violations)
-    rows.write.mode("overwrite").parquet(path)
 
 
 def refuse_violations(violations: DataFrame) -> None:
-    """Raise before a write when any rule has violations."""
+    """Raise when any rule has violations; names five of them and how many there are."""
     bad = violations.limit(5).collect()
     if bad:
+        total = violations.count()
         listed = ", ".join(f"{r['rule']} on {r['column_name']} in extract {r['extract_id']}: {r['violations']}" for r in bad)
-        raise ConstraintViolation(f"batch refused: {listed}")
+        raise ConstraintViolation(f"batches refused for {total} violated rules, such as {listed}")
 
 
 _TEXT_COLS = "pl_name, hostname, discoverymethod, disc_year, disc_pubdate, pl_orbper, pl_rade, pl_bmasse, st_teff, sy_dist"

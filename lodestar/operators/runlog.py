@@ -89,10 +89,10 @@ def stage_log_reconcile(log: DataFrame, staging: DataFrame) -> DataFrame:
     staged = staging.groupBy(F.col("source_run_id").alias("run_id")).agg(F.count("*").alias("staged"))
     runs = log.select(F.col("id").alias("run_id"), "status", "rows_loaded")
     j = runs.join(staged, "run_id", "full_outer").withColumn("staged", F.coalesce("staged", F.lit(0)).cast("long"))
-    ok = ((F.col("status") == "SUCCESS") & (F.col("rows_loaded") == F.col("staged"))) | (
-        F.col("status").isNotNull() & (F.col("status") != "SUCCESS") & (F.col("staged") == 0)
-    )
-    orphan = F.col("status").isNotNull() & (F.col("status") != "SUCCESS") & (F.col("staged") > 0)
+    # A run without a log row is not a success either.
+    success = F.col("status").eqNullSafe("SUCCESS")
+    ok = (success & (F.col("rows_loaded") == F.col("staged"))) | (~success & (F.col("staged") == 0))
+    orphan = ~success & (F.col("staged") > 0)
     verdict = F.when(F.coalesce(ok, F.lit(False)), "ok").when(orphan, "orphan_stage").otherwise("mismatch")
     return j.select("run_id", "status", "rows_loaded", "staged", verdict.alias("verdict"))
 
@@ -141,8 +141,8 @@ REFERENCE_SQL = {
         "j AS (SELECT coalesce(l.id, s.run_id) AS run_id, l.status, l.rows_loaded, coalesce(s.staged, 0) AS staged "
         "FROM load_runs l FULL OUTER JOIN s ON l.id = s.run_id) "
         "SELECT run_id, status, rows_loaded, staged, CASE "
-        "WHEN (status = 'SUCCESS' AND rows_loaded = staged) OR (status <> 'SUCCESS' AND staged = 0) THEN 'ok' "
-        "WHEN status <> 'SUCCESS' AND staged > 0 THEN 'orphan_stage' ELSE 'mismatch' END AS verdict FROM j"
+        "WHEN (status = 'SUCCESS' AND rows_loaded = staged) OR (status IS DISTINCT FROM 'SUCCESS' AND staged = 0) THEN 'ok' "
+        "WHEN status IS DISTINCT FROM 'SUCCESS' AND staged > 0 THEN 'orphan_stage' ELSE 'mismatch' END AS verdict FROM j"
     ),
     "watermark_regressions": (
         "WITH m AS (SELECT *, last_value(CASE WHEN status = 'SUCCESS' THEN watermark_after END IGNORE NULLS) OVER "

@@ -212,25 +212,39 @@ def replay(
 
 
 def _replay(warehouse, typed, survivors, extracts, run_ids, halt_after_staging) -> ReplayResult:
+    """Log the runs RUNNING before any row is read; log any error as FAILED and raise it."""
     spec = warehouse.spec
-    profiles = extract_profiles(typed, survivors, extracts, spec)
-    if not profiles:
+    order = extracts.select("extract_id", "landed_at").orderBy("landed_at", "extract_id").collect()
+    if not order:
         return ReplayResult()
     if run_ids is None:
         first = warehouse.next_run_id()
-        run_ids = list(range(first, first + len(profiles)))
+        run_ids = list(range(first, first + len(order)))
     dimension = warehouse.dimension()
     watermark = dimension.agg(F.max(spec.watermark)).first()[0]
+    # Only the first run's watermark is known yet; the others' follow from the runs before them.
+    started = [
+        {
+            "id": run_id, "entity_name": spec.entity_name, "extract_id": r["extract_id"], "status": "RUNNING",
+            "start_time": r["landed_at"].replace(microsecond=r["landed_at"].microsecond // 1000 * 1000),
+            "watermark_before": None if n else midnight(watermark),
+        }
+        for n, (r, run_id) in enumerate(zip(order, run_ids))
+    ]
+    warehouse.log_events(started)
+    try:
+        return _load(warehouse, typed, survivors, extracts, run_ids, dimension, watermark, halt_after_staging)
+    except Exception as error:
+        end = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        failed = {"status": "FAILED", "error_message": f"{type(error).__name__}: {error}"}
+        warehouse.log_events([r | failed | {"end_time": max(end, r["start_time"])} for r in started])
+        raise
+
+
+def _load(warehouse, typed, survivors, extracts, run_ids, dimension, watermark, halt_after_staging) -> ReplayResult:
+    spec = warehouse.spec
+    profiles = extract_profiles(typed, survivors, extracts, spec)
     runs = plan_runs(profiles, watermark, run_ids, spec.entity_name)
-    warehouse.log_events(
-        [
-            {
-                "id": r["id"], "entity_name": r["entity_name"], "start_time": r["start_time"],
-                "status": "RUNNING", "watermark_before": r["watermark_before"], "extract_id": r["extract_id"],
-            }
-            for r in runs
-        ]
-    )
     if any(r["stage"] for r in runs):
         rows = _batch_rows(survivors, runs, spec)
         start = warehouse.max_staging_id() + 1

@@ -21,8 +21,9 @@ from lodestar.spec import EXOPLANETS, EntitySpec
 
 # One field with its leading comma (a comma is prepended to every line, so no
 # match is ever empty): a quoted field with doubled quotes inside, or any run
-# of non-comma characters.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# of non-comma characters. Possessive repeats take no stack, however long a field is.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf',({_QUOTED}|[^,]*+)'
 
 
 def _lines(content: Column) -> Column:
@@ -36,8 +37,8 @@ def split_fields(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """Remove surrounding double quotes and undouble inner ones."""
-    quoted = field.rlike(r'^"(?:[^"]|"")*"$')
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"((?:[^"]|"")*)"$', 1), '""', '"')
+    quoted = field.rlike(f"^{_QUOTED}$")
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(quoted, inner).otherwise(field)
 
 
@@ -55,12 +56,10 @@ def lowercase_header(files: DataFrame, id_col: str = "file_id") -> DataFrame:
 
 def parse_csv_files(files: DataFrame, spec: EntitySpec = EXOPLANETS, id_col: str = "file_id") -> DataFrame:
     """One row per data line: id, 1-based ``line_no`` and the columns as text."""
-    lines = _lines(F.col("content"))
-    exploded = files.select(
-        F.col(id_col),
-        header_columns(F.col("content")).alias("_header"),
-        F.posexplode(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0)))).alias("_pos", "_line"),
-    )
+    # Header and lines are worked out once for each file, below the explode.
+    split = files.select(F.col(id_col), header_columns(F.col("content")).alias("_header"), _lines(F.col("content")).alias("_lines"))
+    data = F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0)))
+    exploded = split.select(F.col(id_col), "_header", F.posexplode(data).alias("_pos", "_line"))
     fields = split_fields(F.col("_line"))
     out = []
     for name in spec.business:

@@ -97,7 +97,8 @@ class Warehouse:
         if not path_exists(self.spark, self.versions_path):
             return None
         versions = self.spark.read.schema(_VERSIONS_SCHEMA).parquet(self.versions_path)
-        return versions.orderBy(F.desc("version"), F.desc("published_ns")).first()
+        # The latest publication counts: a restarted run may publish after a newer one.
+        return versions.orderBy(F.desc("published_ns")).first()
 
     def dimension_version(self) -> int | None:
         current = self._current()
@@ -147,11 +148,14 @@ class Warehouse:
         return self.staging().where(F.col("source_run_id") == F.lit(run_id))
 
     def write_staging(self, rows: DataFrame) -> None:
-        """Write runs' rows, replacing exactly the partitions of the runs present."""
+        """Write runs' rows, replacing exactly the partitions of the runs present.
+
+        Rows come ordered by run and key in ranges, so a large run is written by
+        many tasks and each task opens few partitions.
+        """
         schema = self.spec.staging_schema()
         (
             rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-            .repartition("source_run_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("source_run_id")

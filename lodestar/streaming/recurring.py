@@ -1,48 +1,65 @@
 """Keeping the dimension current from a stream of landed extracts.
 
-Each landed extract file arrives whole in one micro-batch (file sources never
-split a file), and each extract becomes one run with the catch-up rules. The
-warehouse is the only state: its run log says which extracts finished, so a
-restarted stream skips them, and an extract whose run started but never
-finished is run again under the same run id, replacing its staged rows.
+An extract may arrive in several files and over several micro-batches. Arriving rows
+are kept in the warehouse, and an extract becomes one run, with the catch-up rules,
+once it is complete: extracts land in order, so the arrival of a later one closes
+it, and ``finish_load`` closes the last. The run log says which extracts finished,
+so a restarted stream skips them. An extract whose run started but never finished is
+run again under the same run id, replacing its staged rows.
 """
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lodestar.plans.replay import replay
-from lodestar.sources.warehouse import Warehouse
-
-
-def load_batch(warehouse: Warehouse, batch: DataFrame, extracts: DataFrame) -> None:
-    """Run every extract in ``batch`` not yet finished, in landing order."""
-    arrived = batch.select("extract_id").distinct()
-    order = (
-        extracts.join(arrived, "extract_id", "left_semi")
-        .orderBy("landed_at", "extract_id")
-        .select("extract_id")
-        .collect()
-    )
+from lodestar.sources.warehouse import Warehouse, path_exists
+
+
+def _arrivals(warehouse: Warehouse) -> str:
+    return f"{warehouse.root}/arrivals"
+
+
+def load_batch(warehouse: Warehouse, batch: DataFrame, extracts: DataFrame, name: str) -> None:
+    """Keep a micro-batch's rows under ``name``, then run every complete extract.
+
+    A batch that is delivered again replaces its own rows.
+    """
+    batch.write.mode("overwrite").parquet(f"{_arrivals(warehouse)}/batch={name}")
+    _run_arrived(warehouse, extracts, closed=False)
+
+
+def finish_load(warehouse: Warehouse, extracts: DataFrame) -> None:
+    """Run the last arrived extract too: nothing more will land for it."""
+    if path_exists(warehouse.spark, _arrivals(warehouse)):
+        _run_arrived(warehouse, extracts, closed=True)
+
+
+def _run_arrived(warehouse: Warehouse, extracts: DataFrame, closed: bool) -> None:
+    """Run arrived extracts that have not finished, in landing order."""
+    rows = warehouse.spark.read.parquet(_arrivals(warehouse)).drop("batch")
+    arrived = extracts.join(rows.select("extract_id").distinct(), "extract_id", "left_semi")
+    order = arrived.orderBy("landed_at", "extract_id").select("extract_id").collect()
     known = warehouse.extract_runs()
-    todo, run_ids = [], []
     next_id = warehouse.next_run_id()
-    for r in order:
-        eid = r["extract_id"]
-        run_id, done = known.get(eid, (None, False))
+    todo = []
+    for r in order if closed else order[:-1]:
+        run_id, done = known.get(r["extract_id"], (None, False))
         if done:
             continue
-        todo.append(eid)
         if run_id is None:
             run_id, next_id = next_id, next_id + 1
-        run_ids.append(run_id)
-    if not todo:
-        return
-    ids = F.col("extract_id").isin(todo)
-    replay(warehouse, batch.where(ids), extracts.where(ids), run_ids=run_ids)
+        todo.append((r["extract_id"], run_id))
+    if todo:
+        ids = warehouse.spark.createDataFrame(todo, "extract_id long, run_id long").select("extract_id")
+        replay(
+            warehouse, rows.join(ids, "extract_id", "left_semi"), extracts.join(ids, "extract_id", "left_semi"),
+            run_ids=[run_id for _, run_id in todo],
+        )
 
 
 def start_recurring_load(
@@ -54,15 +71,21 @@ def start_recurring_load(
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Stream landed extract files from ``source_path`` into the warehouse."""
+    """Stream landed extract files from ``source_path`` into the warehouse.
+
+    The newest extract waits for a later one, or for ``finish_load``.
+    """
     spark: SparkSession = warehouse.spark
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(source_path)
 
+    # Batch numbers start again with each checkpoint.
+    stream_name = f"{zlib.crc32(checkpoint.encode()):08x}"
+
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        load_batch(warehouse, batch, extracts)
+        load_batch(warehouse, batch, extracts, f"{stream_name}-{batch_id}")
 
     writer = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 hour")
