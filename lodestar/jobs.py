@@ -16,17 +16,20 @@ from lodestar.functions.coerce import parse_date, parse_double, parse_year, year
 from lodestar.functions.hashing import row_hash as fingerprint
 from lodestar.operators import clean as C
 from lodestar.operators import history as H
+from lodestar.operators import landing as N
 from lodestar.operators import merge as M
 from lodestar.operators import profile as P
 from lodestar.operators import quality as Q
 from lodestar.operators import reports as R
 from lodestar.operators import runlog as L
+from lodestar.operators import upkeep as U
 from lodestar.operators.keys import assign_ordered_ids
+from lodestar.plans.batch_run import full_refresh, restore
 from lodestar.plans.replay import RunFailed, preview, replay, run_once
 from lodestar.sources.csv_landing import files_as_feed, lowercase_header, parse_csv_files
 from lodestar.sources.tables import max_value, read_table
 from lodestar.sources.warehouse import Warehouse, new_warehouse_root
-from lodestar.spec import EXOPLANETS
+from lodestar.spec import EXOPLANETS, RUN_LOG_SCHEMA
 
 SPEC = EXOPLANETS
 
@@ -377,18 +380,9 @@ def merge_unchanged_rows(spark: SparkSession, d: str) -> DataFrame:
 
 def merge_outcome_counts(spark: SparkSession, d: str) -> DataFrame:
     run_id, source = _latest_staged_source(spark, d)
-    dim = _dim(spark, d)
-    counts = {
-        "inserted": M.new_rows(dim, source).count(),
-        "updated": M.changed_rows(dim, source).count(),
-        "unchanged": M.unchanged_rows(dim, source).count(),
-        "untouched": M.untouched_rows(dim, source).count(),
-    }
-    fails = M.source_key_conflicts(source).limit(1).count() > 0
-    return spark.createDataFrame(
-        [(run_id, counts["inserted"], counts["updated"], counts["unchanged"], counts["untouched"], fails)],
-        "run_id long, inserted long, updated long, unchanged long, untouched long, fails boolean",
-    )
+    fails = not M.source_key_conflicts(source).isEmpty()
+    counts = M.outcome_counts(_dim(spark, d), source)
+    return counts.select(F.lit(run_id).cast("long").alias("run_id"), *counts.columns, F.lit(fails).alias("fails"))
 
 
 def merge_upsert(spark: SparkSession, d: str) -> DataFrame:
@@ -488,6 +482,7 @@ def stage_append(spark: SparkSession, d: str) -> DataFrame:
 def initial_full_load(spark: SparkSession, d: str) -> DataFrame:
     """First run: the earliest extract with rows into an empty dimension, run id 1."""
     wh = Warehouse(spark, new_warehouse_root(spark, "initial_load"), SPEC)
+    wh.bootstrap()
     feed, extracts = _feed(spark, d), _extracts(spark, d)
     with_rows = extracts.join(feed.select("extract_id").distinct(), "extract_id", "left_semi")
     first = with_rows.orderBy("landed_at", "extract_id").first()
@@ -523,6 +518,7 @@ def catch_up_run_log(spark: SparkSession, d: str) -> DataFrame:
 def rebuild_dimension(spark: SparkSession, d: str) -> DataFrame:
     """The dimension rebuilt from nothing by replaying every extract; ids and runs from 1."""
     wh = Warehouse(spark, new_warehouse_root(spark, "rebuild"), SPEC)
+    wh.bootstrap()
     replay(wh, _feed(spark, d), _extracts(spark, d))
     return wh.dimension()
 
@@ -535,6 +531,13 @@ def load_csv_landing(spark: SparkSession, d: str) -> DataFrame:
     return wh.dimension()
 
 
+def full_refresh_load(spark: SparkSession, d: str) -> DataFrame:
+    """The dimension after merging the newest landed values of every planet, without a watermark."""
+    wh = _seeded(spark, d, "full_refresh", staging=False)
+    full_refresh(wh, _feed(spark, d), _extracts(spark, d))
+    return wh.dimension()
+
+
 def dimension_invariants(spark: SparkSession, d: str) -> DataFrame:
     """Laws the catch-up replay keeps against the starting dimension, with violations."""
     from lodestar.plans.scheduled import replay_invariants
@@ -543,3 +546,79 @@ def dimension_invariants(spark: SparkSession, d: str) -> DataFrame:
     wh = _seeded(spark, d, "invariants")
     replay(wh, _feed(spark, d), _extracts(spark, d))
     return replay_invariants(start, wh.dimension())
+
+
+# --- upkeep ------------------------------------------------------------------
+
+
+def table_bootstrap(spark: SparkSession, d: str) -> DataFrame:
+    """Create the tables missing beside an existing dimension; list every table's columns and size."""
+    wh = Warehouse(spark, new_warehouse_root(spark, "bootstrap"), SPEC, seed_dimension=_dim(spark, d))
+    for _ in range(2):  # The second time finds every table in place.
+        wh.bootstrap()
+    tables = {
+        "stage_rows": (SPEC.staging_schema(), wh.staging()),
+        "planet_dim": (SPEC.dimension_schema(), wh.dimension()),
+        "load_runs": (RUN_LOG_SCHEMA, wh.run_log()),
+    }
+    rows = []
+    for name, (schema, table) in tables.items():
+        size = table.count()
+        rows += [(name, i, f.name, f.dataType.simpleString(), not f.nullable, size) for i, f in enumerate(schema.fields, 1)]
+    return spark.createDataFrame(
+        rows, "table_name string, position int, column_name string, data_type string, required boolean, table_rows long"
+    )
+
+
+def restore_from_staging(spark: SparkSession, d: str) -> DataFrame:
+    """A lost dimension, recovered by merging every successful staged run again."""
+    wh = Warehouse(spark, new_warehouse_root(spark, "restore"), SPEC)
+    return restore(wh, _stage(spark, d), _runs(spark, d))
+
+
+def repair_duplicate_planets(spark: SparkSession, d: str) -> DataFrame:
+    """The dimension with one row per planet name; removed rows are recorded with the id kept."""
+    dim = _dim(spark, d)
+    wh = Warehouse(spark, new_warehouse_root(spark, "repair"), SPEC, seed_dimension=dim)
+    repaired = wh.record("repaired", U.one_row_per_key(dim))
+    wh.record("removed_rows", U.removed_rows(dim, repaired))
+    Q.enforce_gate(Q.duplicate_gate(repaired))
+    wh.publish_dimension(repaired, 1)
+    return wh.dimension()
+
+
+def retire_withdrawn_planets(spark: SparkSession, d: str) -> DataFrame:
+    """The dimension, current only where the newest full scan still lists the planet."""
+    dim, feed = _dim(spark, d), _feed(spark, d)
+    wh = Warehouse(spark, new_warehouse_root(spark, "retire"), SPEC, seed_dimension=dim)
+    scan = U.newest_full_scan(_extracts(spark, d), feed)
+    if scan is not None:
+        listed = C.clean_key(feed.where(F.col("extract_id") == F.lit(scan["extract_id"])).select(SPEC.key))
+        wh.publish_dimension(U.judge_current(dim, listed, scan["landed_at"]), 1)
+    after = wh.dimension()
+    flips = U.version_diff(dim, after).groupBy(F.when(F.col("new_is_current"), "returned").otherwise("retired").alias("change"))
+    wh.record("retirement", flips.agg(F.count("*").alias("planets")))
+    return after
+
+
+def dimension_version_diff(spark: SparkSession, d: str) -> DataFrame:
+    """The rows a catch-up load added to the dimension or changed, before and after."""
+    return U.version_diff(_dim(spark, d), catch_up_load(spark, d))
+
+
+def staging_retention(spark: SparkSession, d: str) -> DataFrame:
+    """Old staged runs that could be removed, as no dimension row depends on them."""
+    return U.removable_runs(_stage(spark, d), _runs(spark, d), _dim(spark, d))
+
+
+def landing_completeness(spark: SparkSession, d: str) -> DataFrame:
+    """Every announced or landed file, and whether it arrived whole."""
+    landed = N.landed_sizes(_extracts(spark, d), _feed(spark, d), read_table(spark, d, "extract_files", spread_rows=True))
+    return N.landing_completeness(landed, read_table(spark, d, "landing_manifests"))
+
+
+def new_discoveries_by_month(spark: SparkSession, d: str) -> DataFrame:
+    """New planets by month of landing and discovery method."""
+    extracts = _extracts(spark, d)
+    batches = C.clean_batches(_feed(spark, d), extracts).rows
+    return N.new_discoveries_by_month(batches, extracts, _dim(spark, d))

@@ -86,6 +86,12 @@ def fractional_extracts(typed: DataFrame) -> DataFrame:
     )
 
 
+def too_long(spec: EntitySpec = EXOPLANETS) -> Column:
+    """Whether any text of a row is longer than its stored column allows."""
+    longest = F.greatest(*[F.coalesce(F.length(c), F.lit(0)) for c in spec.length_checked])
+    return longest > spec.max_text_length
+
+
 def keep_last(
     df: DataFrame, keys: list[str], order: list[str], count_as: str | None = None
 ) -> DataFrame:

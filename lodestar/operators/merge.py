@@ -21,24 +21,21 @@ from lodestar.spec import EXOPLANETS, EntitySpec
 
 
 def _source_summary(source: DataFrame, spec: EntitySpec) -> DataFrame:
-    """One row per key: the first and last run's values and the last change time.
+    """One row per key: its first run, and the last run that brought a new fingerprint.
 
     ``source`` holds the staged rows of the runs to apply, at most one row per
     key and run, with ``source_run_id`` giving run order and ``load_dttm`` the
-    run clock. The window per key holds at most one row per run.
+    run clock. A run that repeats the fingerprint before it changes nothing, even
+    where its values differ. The window per key holds at most one row per run.
     """
     k = spec.key
     w = Window.partitionBy(k).orderBy("source_run_id")
-    seq = source.withColumn("_prev_hash", F.lag("source_row_hash").over(w)).withColumn(
-        "_rn", F.row_number().over(w)
-    )
+    seq = source.withColumn("_prev_hash", F.lag("source_row_hash").over(w))
+    differs = ~F.col("source_row_hash").eqNullSafe(F.col("_prev_hash"))
     values = [*spec.attributes, "source_row_hash", "load_dttm"]
     return seq.groupBy(k).agg(
         F.min(F.struct("source_run_id", "source_row_hash", "load_dttm")).alias("_first"),
-        F.max(F.struct("source_run_id", *values)).alias("_last"),
-        F.max(
-            F.when((F.col("_rn") > 1) & (F.col("source_row_hash") != F.col("_prev_hash")), F.col("load_dttm"))
-        ).alias("_later_change"),
+        F.max(F.when(differs, F.struct("source_run_id", *values))).alias("_last"),
     )
 
 
@@ -49,7 +46,8 @@ def merge_runs(dimension: DataFrame, source: DataFrame, spec: EntitySpec = EXOPL
     dim_cols = dimension.columns
     matched = dimension.join(summary, k, "left")
     changed = F.col("_first").isNotNull() & (
-        F.col("_later_change").isNotNull() | (F.col("_first.source_row_hash") != F.col("source_row_hash"))
+        (F.col("_last.source_run_id") > F.col("_first.source_run_id"))
+        | (F.col("_first.source_row_hash") != F.col("source_row_hash"))
     )
     updated = matched.select(
         "id",
@@ -57,9 +55,7 @@ def merge_runs(dimension: DataFrame, source: DataFrame, spec: EntitySpec = EXOPL
         *[F.when(changed, F.col(f"_last.{c}")).otherwise(F.col(c)).alias(c) for c in spec.attributes],
         F.when(changed, F.col("_last.source_row_hash")).otherwise(F.col("source_row_hash")).alias("source_row_hash"),
         "first_seen_dttm",
-        F.when(changed, F.coalesce("_later_change", "_first.load_dttm")).otherwise(F.col("last_seen_dttm")).alias(
-            "last_seen_dttm"
-        ),
+        F.when(changed, F.col("_last.load_dttm")).otherwise(F.col("last_seen_dttm")).alias("last_seen_dttm"),
         F.when(changed, F.lit(True)).otherwise(F.col("is_current")).alias("is_current"),
     )
     start = dimension.agg(F.max("id")).first()[0]
@@ -70,7 +66,7 @@ def merge_runs(dimension: DataFrame, source: DataFrame, spec: EntitySpec = EXOPL
         *[F.col(f"_last.{c}").alias(c) for c in spec.attributes],
         F.col("_last.source_row_hash").alias("source_row_hash"),
         F.col("_first.load_dttm").alias("first_seen_dttm"),
-        F.coalesce("_later_change", "_first.load_dttm").alias("last_seen_dttm"),
+        F.col("_last.load_dttm").alias("last_seen_dttm"),
         F.lit(True).alias("is_current"),
         F.col("_first.source_run_id").alias("_first_run"),
     )
@@ -83,6 +79,22 @@ def source_key_conflicts(source: DataFrame, spec: EntitySpec = EXOPLANETS) -> Da
     return source.groupBy(spec.key).agg(F.count("*").alias("rows")).where("rows > 1")
 
 
+def outcome_counts(dimension: DataFrame, source: DataFrame, spec: EntitySpec = EXOPLANETS) -> DataFrame:
+    """One row counting what a merge of one run's source does to the dimension."""
+    k = spec.key
+    versions = source.groupBy(F.col(k).alias("_k"), F.col("source_row_hash").alias("_hash")).agg(F.count("*").alias("_rows"))
+    both = dimension.select(k, "source_row_hash").join(versions, F.col(k) == F.col("_k"), "full_outer")
+    met = F.col(k).isNotNull() & F.col("_k").isNotNull()
+    same = F.col("source_row_hash") == F.col("_hash")
+    counted = both.agg(
+        F.sum(F.when(F.col(k).isNull(), F.col("_rows"))).alias("inserted"),
+        F.sum(F.when(met & ~same, F.col("_rows"))).alias("updated"),
+        F.count_if(met & same).alias("unchanged"),
+        F.count_if(F.col("_k").isNull()).alias("untouched"),
+    )
+    return counted.select(*[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counted.columns])
+
+
 def changed_rows(dimension: DataFrame, source: DataFrame, spec: EntitySpec = EXOPLANETS) -> DataFrame:
     """Dimension rows the source would update: same key, different fingerprint."""
     k = spec.key

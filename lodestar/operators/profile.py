@@ -68,31 +68,24 @@ def coercion_failure_counts(feed: DataFrame, spec: EntitySpec = EXOPLANETS) -> D
     checks = [(spec.watermark, lambda c: parse_date(c).isNull())]
     checks.append((spec.year, lambda c: parse_year(c).isNull()))
     checks += [(m, lambda c: parse_double(c).isNull()) for m in spec.measures]
-    items = []
+    flags, counts, results = [], [], []
     for name, failed in checks:
         v = F.col(name)
         present = v.isNotNull() & ~is_null_token(v) & (strip_ws(v) != "")
-        items.append(
+        flags += [present.alias(f"{name}_present"), F.when(present & failed(v), F.struct("line_no", v.alias("text"))).alias(f"{name}_failed")]
+        counts += [
             F.struct(
                 F.lit(name).alias("column_name"),
-                v.alias("text"),
-                present.alias("present"),
-                (present & failed(v)).alias("failed"),
-            )
-        )
-    long = feed.select("extract_id", "line_no", F.explode(F.array(*items)).alias("c")).select(
-        "extract_id", "line_no", "c.*"
-    )
-    return (
-        long.groupBy("extract_id", "column_name")
-        .agg(
-            F.count_if("present").alias("present"),
-            F.count_if("failed").alias("failures"),
-            F.min(F.when(F.col("failed"), F.struct("line_no", "text"))).alias("_ex"),
-        )
-        .where("failures > 0")
-        .select("extract_id", "column_name", "present", "failures", F.col("_ex.text").alias("example"))
-    )
+                F.count_if(f"{name}_present").alias("present"),
+                F.count(f"{name}_failed").alias("failures"),
+                F.min(f"{name}_failed")["text"].alias("example"),
+            ).alias(name)
+        ]
+        results.append(name)
+    # Every column is counted in one pass; only the few result rows are turned to long form.
+    per_extract = feed.select("extract_id", *flags).groupBy("extract_id").agg(*counts)
+    long = per_extract.select("extract_id", F.explode(F.array(*results)).alias("c"))
+    return long.select("extract_id", "c.*").where("failures > 0")
 
 
 def exact_duplicate_lines(feed: DataFrame, spec: EntitySpec = EXOPLANETS) -> DataFrame:

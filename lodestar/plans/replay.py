@@ -27,7 +27,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodestar.operators.clean import dedup_keep_last, typed_rows, with_fingerprint
+from lodestar.operators.clean import dedup_keep_last, too_long, typed_rows, with_fingerprint
 from lodestar.operators.keys import assign_ordered_ids
 from lodestar.operators.merge import merge_runs
 from lodestar.sources.warehouse import Warehouse, midnight
@@ -78,13 +78,10 @@ def extract_profiles(
         F.max(F.col("fractional").cast("int")).alias("frac_any"),
         F.max(F.when(F.col("fractional"), F.col(d))).alias("frac_max"),
     )
-    too_long = F.lit(False)
-    for c in spec.length_checked:
-        too_long = too_long | F.coalesce(F.length(c) > spec.max_text_length, F.lit(False))
     by_key = Window.partitionBy("extract_id", k)
     by_key_date = by_key.orderBy(F.col(d).desc_nulls_last())
     surv = (
-        survivors.withColumn("_long", too_long)
+        survivors.withColumn("_long", too_long(spec))
         .withColumn("_n", F.count("*").over(by_key))
         .withColumn("_rn", F.row_number().over(by_key_date))
         .groupBy("extract_id")
@@ -235,12 +232,26 @@ def _replay(warehouse, typed, survivors, extracts, run_ids, halt_after_staging)
     try:
         return _load(warehouse, typed, survivors, extracts, run_ids, dimension, watermark, halt_after_staging)
     except Exception as error:
-        end = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        failed = {"status": "FAILED", "error_message": f"{type(error).__name__}: {error}"}
-        warehouse.log_events([r | failed | {"end_time": max(end, r["start_time"])} for r in started])
+        warehouse.log_events([failed(r, error) for r in started])
         raise
 
 
+def end_time(start: dt.datetime) -> dt.datetime:
+    """The present time, or the run's clock where that lies ahead."""
+    return max(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), start)
+
+
+def failed(run: dict, error: Exception) -> dict:
+    """The log event that ends ``run`` with an error."""
+    return run | {"status": "FAILED", "error_message": str(error), "end_time": end_time(run["start_time"])}
+
+
+def staged_by(warehouse: Warehouse, run_ids: list[int]) -> DataFrame:
+    """The staged rows of the given runs; the small join prunes staging to their partitions."""
+    runs = warehouse.spark.createDataFrame([(r,) for r in run_ids], "source_run_id long")
+    return warehouse.staging().join(F.broadcast(runs), "source_run_id", "left_semi")
+
+
 def _load(warehouse, typed, survivors, extracts, run_ids, dimension, watermark, halt_after_staging) -> ReplayResult:
     spec = warehouse.spec
     profiles = extract_profiles(typed, survivors, extracts, spec)
@@ -255,17 +266,16 @@ def _load(warehouse, typed, survivors, extracts, run_ids, dimension, watermark,
     if staged_ids:
         counts = {
             row["source_run_id"]: row["count"]
-            for row in warehouse.staging().where(F.col("source_run_id").isin(staged_ids)).groupBy("source_run_id").count().collect()
+            for row in staged_by(warehouse, staged_ids).groupBy("source_run_id").count().collect()
         }
     if halt_after_staging:
         return ReplayResult(runs=[], staged_counts=counts)
     merged = [r["id"] for r in runs if r["merge"]]
     version = None
     if merged:
-        source = warehouse.staging().where(F.col("source_run_id").isin(merged))
+        source = staged_by(warehouse, merged)
         version = max(merged)
         warehouse.publish_dimension(merge_runs(dimension, source, spec), version)
-    end = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     final = []
     for r in runs:
         ok = r["status"] == "SUCCESS"
@@ -274,7 +284,7 @@ def _load(warehouse, typed, survivors, extracts, run_ids, dimension, watermark,
                 "id": r["id"],
                 "entity_name": r["entity_name"],
                 "start_time": r["start_time"],
-                "end_time": max(end, r["start_time"]),
+                "end_time": end_time(r["start_time"]),
                 "status": r["status"],
                 "rows_loaded": int(counts.get(r["id"], 0)) if ok else None,
                 "watermark_before": r["watermark_before"],
@@ -287,6 +297,17 @@ def _load(warehouse, typed, survivors, extracts, run_ids, dimension, watermark,
     return ReplayResult(runs=final, published_version=version, staged_counts=counts)
 
 
+def _close_published(warehouse: Warehouse, run_id: int, extract_id: int) -> dict:
+    """Log the success of a run that stopped after publishing, from what it staged."""
+    spec = warehouse.spec
+    started = warehouse.run_log().where(F.col("id") == F.lit(run_id)).first().asDict()
+    rows, latest = warehouse.staged_run(run_id).agg(F.count("*"), F.max(spec.watermark)).first()
+    done = {"status": "SUCCESS", "rows_loaded": rows, "watermark_after": midnight(latest) or started["watermark_before"]}
+    run = started | done | {"extract_id": extract_id, "end_time": end_time(started["start_time"]), "error_message": None}
+    warehouse.log_events([run])
+    return run
+
+
 def run_once(
     warehouse: Warehouse,
     feed: DataFrame,
@@ -296,6 +317,8 @@ def run_once(
     halt_after_staging: bool = False,
 ) -> dict | None:
     """One daily run over one extract; raises ``RunFailed`` after logging a failure."""
+    if run_id is not None and warehouse.has_published(run_id):
+        return _close_published(warehouse, run_id, extract_id)
     one = extracts.where(F.col("extract_id") == F.lit(extract_id))
     rows = feed.where(F.col("extract_id") == F.lit(extract_id))
     result = replay(

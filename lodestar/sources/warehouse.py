@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lodestar.operators.clean import keep_last
+from lodestar.operators.reports import current_view
 from lodestar.spec import EXOPLANETS, RUN_LOG_SCHEMA, EntitySpec
 
 _VERSIONS_SCHEMA = StructType(
@@ -66,6 +67,18 @@ def new_warehouse_root(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def conform(df: DataFrame, schema: StructType) -> DataFrame:
+    """The schema's columns in its order and types; writing a null to a required one fails."""
+    columns = []
+    for f in schema.fields:
+        value = F.col(f.name).cast(f.dataType)
+        if not f.nullable:
+            refused = F.raise_error(F.lit(f"required column {f.name} is null")).cast(f.dataType)
+            value = F.coalesce(value, refused)
+        columns.append(value.alias(f.name))
+    return df.select(*columns)
+
+
 class Warehouse:
     """Staging, dimension and run log of one entity under one root folder."""
 
@@ -89,6 +102,16 @@ class Warehouse:
         self.versions_path = f"{self.root}/dimension_versions"
         self.outputs_path = f"{self.root}/outputs"
 
+    def bootstrap(self) -> None:
+        """Create the tables that do not exist yet, empty, and make the reporting view anew."""
+        if self.seed_staging is None and not path_exists(self.spark, self.staging_path):
+            self.write_staging(self._empty(self.spec.staging_schema()))
+        if self.seed_dimension is None and self._current() is None:
+            self.publish_dimension(self._empty(self.spec.dimension_schema()), 0)
+        if self.seed_log is None and not path_exists(self.spark, self.log_path):
+            self._empty(LOG_EVENT_SCHEMA).write.parquet(self.log_path)
+        current_view(self.dimension(), self.spec)
+
     # dimension ---------------------------------------------------------
     def _empty(self, schema: StructType) -> DataFrame:
         return self.spark.createDataFrame([], schema)
@@ -100,6 +123,13 @@ class Warehouse:
         # The latest publication counts: a restarted run may publish after a newer one.
         return versions.orderBy(F.desc("published_ns")).first()
 
+    def has_published(self, version: int) -> bool:
+        """Whether a dimension version of this number was ever made current."""
+        if not path_exists(self.spark, self.versions_path):
+            return False
+        versions = self.spark.read.schema(_VERSIONS_SCHEMA).parquet(self.versions_path)
+        return not versions.where(F.col("version") == F.lit(version)).isEmpty()
+
     def dimension_version(self) -> int | None:
         current = self._current()
         return None if current is None else current["version"]
@@ -123,7 +153,7 @@ class Warehouse:
         schema = self.spec.dimension_schema()
         stamp = time.time_ns()
         path = f"{self.root}/dimension/v={version}-{stamp}-{uuid.uuid4().hex[:8]}"
-        df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("errorifexists").parquet(path)
+        conform(df, schema).write.mode("errorifexists").parquet(path)
         marker = self.spark.createDataFrame([(int(version), path, stamp)], _VERSIONS_SCHEMA)
         marker.coalesce(1).write.mode("append").parquet(self.versions_path)
 
@@ -155,7 +185,7 @@ class Warehouse:
         """
         schema = self.spec.staging_schema()
         (
-            rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+            conform(rows, schema)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("source_run_id")

@@ -56,7 +56,7 @@ def test_write_error_is_logged_and_raised(spark, small, monkeypatch):
     with pytest.raises(OSError):
         run_once(wh, fresh, extracts, newest[0]["extract_id"], run_id=run_id)
     row = wh.run_log().where(F.col("id") == run_id).first()
-    assert (row["status"], row["error_message"]) == ("FAILED", "OSError: no space left")
+    assert (row["status"], row["error_message"]) == ("FAILED", "no space left")
 
 
 def test_latest_publication_is_current(spark, small):

@@ -10,7 +10,7 @@ import pytest
 from lodestar import jobs
 from lodestar.oracle import ORACLE_SQL
 
-TABLES = ["planet_feed", "feed_extracts", "extract_files", "planet_dim", "stage_rows", "load_runs"]
+TABLES = ["planet_feed", "feed_extracts", "extract_files", "planet_dim", "stage_rows", "load_runs", "landing_manifests"]
 
 
 def _norm(v):
