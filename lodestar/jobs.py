@@ -115,12 +115,12 @@ def dedup_keep_last(spark: SparkSession, d: str) -> DataFrame:
 def clean_batch(spark: SparkSession, d: str) -> DataFrame:
     """Every extract's typed, deduplicated, fingerprinted batch.
 
-    Extracts rejected for a fractional year are recorded as a report beside
-    the job's other output.
+    Extracts rejected for a fractional year are recorded; the session's view
+    ``rejected_extracts`` lists them.
     """
     batches = C.clean_batches(_feed(spark, d), _extracts(spark, d))
     wh = Warehouse(spark, new_warehouse_root(spark, "clean_batch"), SPEC)
-    wh.record("rejected_extracts", batches.rejected)
+    wh.record("rejected_extracts", batches.rejected).createOrReplaceTempView("rejected_extracts")
     return batches.rows
 
 
@@ -296,7 +296,7 @@ def approx_measure_quantiles(spark: SparkSession, d: str) -> DataFrame:
 
 
 def approx_hot_names(spark: SparkSession, d: str) -> DataFrame:
-    return R.heavy_hitters(_feed(spark, d), share=0.01)
+    return P.heavy_hitters(_feed(spark, d), share=0.01)
 
 
 # --- staging history and run log -----------------------------------------

@@ -21,6 +21,7 @@ from lodestar.operators.clean import (
     typed_rows,
     with_fingerprint,
 )
+from lodestar.sources.warehouse import shared_root
 from lodestar.spec import EXOPLANETS, EntitySpec
 
 
@@ -169,12 +170,19 @@ def republished_planets(batches: DataFrame, extracts: DataFrame, spec: EntitySpe
     )
 
 
+def _counted_once(per_name: DataFrame) -> tuple[DataFrame, int]:
+    """Counts by name, kept so that the feed is read only once, and the sum of their ``rows``."""
+    shared_root(per_name.sparkSession)
+    kept = per_name.checkpoint()
+    return kept, kept.agg(F.sum("rows")).first()[0] or 0
+
+
 def hot_name_share(feed: DataFrame, top: int = 10, spec: EntitySpec = EXOPLANETS) -> DataFrame:
     """The names carrying most feed rows, with their share and extract spread."""
     k = spec.key
     keyed = clean_key(feed.select("extract_id", k), spec)
-    per = keyed.groupBy(k).agg(F.count("*").alias("rows"), F.count_distinct("extract_id").alias("extracts"))
-    total = keyed.count()
+    counts = keyed.groupBy(k).agg(F.count("*").alias("rows"), F.count_distinct("extract_id").alias("extracts"))
+    per, total = _counted_once(counts)
     return (
         per.orderBy(F.desc("rows"), F.asc(k))
         .limit(top)
@@ -182,6 +190,17 @@ def hot_name_share(feed: DataFrame, top: int = 10, spec: EntitySpec = EXOPLANETS
     )
 
 
+def heavy_hitters(feed: DataFrame, share: float = 0.01, spec: EntitySpec = EXOPLANETS) -> DataFrame:
+    """Names with at least ``share`` of the keyed feed rows, with their counts.
+
+    Counting is a hash aggregate with map-side combining, so a hot name costs
+    one partial count per task; the counts are exact, within any tolerance.
+    """
+    counts = clean_key(feed.select(spec.key), spec).groupBy(spec.key).agg(F.count("*").alias("rows"))
+    per, total = _counted_once(counts)
+    return per.where(F.col("rows") >= F.lit(share * total)).withColumnRenamed("rows", "approx_rows")
+
+
 def landing_gaps(extracts: DataFrame, feed: DataFrame) -> DataFrame:
     """Consecutive landings: hours between them, blank extracts, full scans.
 

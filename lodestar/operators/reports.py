@@ -69,18 +69,6 @@ def approx_measure_quantiles(
     return one.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-def heavy_hitters(feed: DataFrame, share: float = 0.01, spec: EntitySpec = EXOPLANETS) -> DataFrame:
-    """Names with at least ``share`` of the keyed feed rows, with their counts.
-
-    Counting is a hash aggregate with map-side combining, so a hot name costs
-    one partial count per task; the counts are exact, within any tolerance.
-    """
-    keyed = clean_key(feed.select(spec.key), spec)
-    per = keyed.groupBy(spec.key).agg(F.count("*").alias("approx_rows"))
-    total = keyed.count()
-    return per.where(F.col("approx_rows") >= F.lit(share * total))
-
-
 _VIEW_SELECT = (
     "SELECT pl_name AS planet_name, hostname AS host_star_name, discoverymethod AS discovery_method, "
     "disc_year AS discovery_year, disc_pubdate AS discovery_publication_date, pl_orbper AS orbital_period_days, "
