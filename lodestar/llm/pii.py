@@ -105,15 +105,37 @@ _BRACKETED_AT = r"\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*"
 _BRACKETED_DOT = r"\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*"
 _AT = rf"(?:{_BRACKETED_AT}|\s+at\s+|\s*@\s*)"
 _DOT = rf"(?:{_BRACKETED_DOT}|\s+dot\s+)"
-#: Top-level domains that make "name at host dot com" an address though nothing is bracketed.
-TOP_LEVEL = (
-    "com", "org", "net", "edu", "gov", "mil", "int", "info", "biz", "name", "io", "ai", "app", "dev", "co", "eu", "uk",
-    "us", "ca", "au", "nz", "de", "fr", "es", "nl", "ch", "pl", "se", "fi", "dk", "cz", "ru", "ua", "jp", "cn", "kr", "br", "mx",
-)
+#: Top-level domains that make "name at host dot com" an address though nothing is bracketed:
+#: the generic ones and those of all countries, but for English words.
+TOP_LEVEL = "|".join("""
+com org net edu gov mil int arpa info biz name mobi coop aero museum tel asia app dev xyz wiki gmbh ltd llc
+ngo ong eus gal bzh scot wales london paris berlin hamburg wien koeln cologne ruhr bayern swiss brussels vlaanderen
+amsterdam istanbul moscow tokyo osaka nyc sydney melbourne quebec africa xn--[a-z0-9-]+
+ac ae af ag ai al ao aq ar au aw az ba bb bd bf bg bh bi bj bm bn bo br bs bt bw bz ca cc cd cf cg ch ci ck cl cm cn co
+cr cu cv cw cx cy cz de dj dk dm dz ec ee eg er es et eu fi fj fk fm fo fr ga gd ge gf gg gh gi gl gm gn gp gq gr gs gt
+gu gw gy hk hn hr ht hu ie il io iq ir je jm jo jp ke kg kh ki km kn kp kr kw ky kz lb lc li lk lr ls lt lu lv ly mc md
+mg mh mk ml mm mn mo mp mq mr mt mu mv mw mx mz na nc ne nf ng ni nl np nr nu nz om pe pf pg ph pk pl pn pr ps pt pw py
+qa ro rs ru rw sa sb sc sd se sg sh si sk sl sm sn sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn tr tt tv tw tz
+ua ug uk us uy uz va vc ve vg vi vn vu wf ws yt za zm zw
+""".split())
+#: Those that are English words count where a phrase ends or after "co dot": "ana at ditta dot it", not "the dot it made".
+WORD_TOP_LEVEL = "|".join("""
+ad am as at be by do gd hm id im in is it la ma me ms my no pa pm re so to ye pro jobs travel post online site website web
+store shop club top page tech cloud space world life live today news zone link art team work group company center network
+agency academy cat email blog consulting solutions systems software technology digital media studio design services support
+""".split())
+_PHRASE_END = r"(?![^\S\r\n]*[\w'’-])"
+_ENDING = rf"(?:(?:com?|org|net|edu|gov|ac)(?:{_DOT}|\.)(?:{WORD_TOP_LEVEL})\b|(?:{TOP_LEVEL})\b)"
+#: What follows "at" in everyday text: "look at the dot".
+_ARTICLE = r"(?:the|an?|this|that|each|every)\s"
+#: An '@' that is not the start of a "@name", and whose host is not complete before the first "dot".
+_SIGN = rf"(?:@\s*|\s+@\s+)(?![A-Za-z0-9.-]+\.(?:{TOP_LEVEL}|{WORD_TOP_LEVEL})\s)"
 #: An address in which "at" or a "dot" is disguised; names and hosts have a few parts at most.
 DISGUISED = re.compile(
     rf"(?i)(?<![A-Za-z0-9_%+-]){_NAME}(?:(?:{_DOT}|\.){_NAME}){{0,4}}+(?:"
-    rf"{_AT}{_LABEL}(?:(?:{_DOT}|\.){_LABEL}){{0,4}}?{_DOT}(?:{'|'.join(TOP_LEVEL)})\b"
+    rf"{_SIGN}{_LABEL}(?:\.{_LABEL}){{0,4}}{_DOT}{_LABEL}(?:(?:{_DOT}|\.){_LABEL}){{0,4}}"
+    rf"|{_AT}(?!{_ARTICLE}){_LABEL}(?:(?:{_DOT}|\.){_LABEL}){{0,4}}{_DOT}(?:{WORD_TOP_LEVEL})\b{_PHRASE_END}"
+    rf"|{_AT}{_LABEL}(?:(?:{_DOT}|\.){_LABEL}){{0,4}}{_DOT}{_ENDING}"
     rf"|{_BRACKETED_AT}{_LABEL}(?:(?:{_DOT}|\.){_LABEL}){{1,5}}"
     rf"|{_AT}{_LABEL}(?:\.{_LABEL}){{0,4}}(?:{_BRACKETED_DOT}{_LABEL}(?:\.{_LABEL}){{0,4}}){{1,5}})"
 )

@@ -78,6 +78,17 @@ def test_disguised_identifiers():
         assert (want in [text[a:b] for a, b, _ in spans]) if want else not spans
 
 
+def test_spelled_dots_before_any_top_level_domain():
+    # The addresses are made up for this test.
+    for address in ("ana@firma dot pt", "ana at firma dot ie", "ana at firma dot gr", "ana@firma dot photography",
+                    "ana at firma dot co dot uk", "ana at firma dot co dot in", "ana@firma dot it"):
+        text = f"write to {address} today"
+        assert [text[a:b] for a, b, _ in pii.personal_data(text)[1]] == [address]
+    assert pii.personal_data("write to ana at ditta dot it.")[1] == [(9, 28, "email")]
+    for text in ("look at the dot it made", "look at the dot in", "thanks @ana dot product is fast"):
+        assert not pii.personal_data(text)[1]
+
+
 def test_linked_parts_count_only_together(spark):
     # The credentials are made up for this test.
     key = "Zx9Qw8Er7Ty6Ui5Op4As3Df2Gh1Jk0LzZ"
