@@ -3,14 +3,13 @@
 Strong patterns are secrets wherever they occur. Weak ones (a bare random string, an
 account name, an address) are everyday text until they meet: an access identifier, a
 secret and an endpoint within reach of each other make up one credential. The parts
-of all documents are therefore joined by position, through bins as wide as the reach.
-A bin passes on only its first and last part of each role, so crowded places cost no
-more than others. Everything runs on built-in functions.
+of each document are therefore passed once in order of position, so crowded places
+cost no more than others. Everything runs on built-in functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.llm.shared import join_small, written
@@ -28,7 +27,7 @@ ENDPOINT = r"""(?i:https?|ftps?|s3|jdbc:[a-z0-9]+|postgres(?:ql)?|mysql|mongodb|
 KINDS = ("assign", "access", "hex", "identifier", "secret", "endpoint")
 IS_IDENTIFIER, IS_SECRET, IS_ENDPOINT = (1, 3), (0, 2, 4), (5,)
 WEAK = (3, 4, 5)
-#: How far apart, in characters, the parts of one credential may begin.
+#: How many characters may lie between the parts of one credential.
 REACH = 200
 BLOCK = 256
 
@@ -126,37 +125,32 @@ def scan(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def linked_parts(scanned: DataFrame, reach: int) -> DataFrame:
-    """Weak parts whose complements begin within ``reach``, as an array for each document.
+    """Weak parts with at most ``reach`` between them and their complements, as an array for each document.
 
     A bare secret needs an identifier or an endpoint, an identifier needs a secret,
     and an endpoint needs both.
     """
-    parts = scanned.where(F.col("parts").isNotNull()).select("doc", "tag", F.explode("parts").alias("part")).distinct()
+    rows = scanned.where(F.col("parts").isNotNull()).dropDuplicates(["doc", "tag"])
+    parts = rows.select("doc", "tag", F.explode("parts").alias("part"))
+    start, end, kind = F.col("part.start"), F.col("part.end"), F.col("part.kind")
+    # A part is seen where it starts. A weak one asks at the end of its reach: of all parts
+    # that started by then, the one that ends last is near if any is.
+    seen = F.struct(start.alias("at"), F.lit(False).alias("asks"))
+    asked = F.struct((end + reach).alias("at"), F.lit(True).alias("asks"))
+    events = parts.select("*", F.explode(F.when(kind.isin(*WEAK), F.array(seen, asked)).otherwise(F.array(seen))).alias("event"))
+    so_far = Window.partitionBy("doc", "tag").orderBy("event").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     roles = {"identifier": IS_IDENTIFIER, "secret": IS_SECRET, "endpoint": IS_ENDPOINT}
-    own_bin = F.floor(F.col("part.start") / reach)
-    bins = parts.groupBy(F.col("doc").alias("_doc"), F.col("tag").alias("_tag"), own_bin.alias("_bin")).agg(*[
-        f(F.when(F.col("part.kind").isin(*kinds), F.col("part.start"))).alias(f"{name}_{role}")
-        for role, kinds in roles.items() for name, f in (("first", F.min), ("last", F.max))
-    ])
-    weak = parts.where(F.col("part.kind").isin(*WEAK))
-    asks = weak.withColumn("near_bin", F.explode(F.array(own_bin - 1, own_bin, own_bin + 1)))
-    met = asks.join(bins, F.col("doc").eqNullSafe(F.col("_doc")) & (F.col("tag") == F.col("_tag")) & (F.col("near_bin") == F.col("_bin")))
-    start = F.col("part.start")
-
-    def near(role: str) -> Column:
-        first, last = F.col(f"first_{role}"), F.col(f"last_{role}")
-        within = F.when(F.col("near_bin") < own_bin, last >= start - reach).when(F.col("near_bin") > own_bin, first <= start + reach)
-        return F.coalesce(F.bool_or(within.otherwise(first.isNotNull())), F.lit(False)).alias(role)
-
-    seen = met.groupBy("doc", "tag", "part").agg(*[near(role) for role in roles])
-    kind = F.col("part.kind")
+    met = events.withColumns({
+        role: F.coalesce(F.max(F.when(~F.col("event.asks") & kind.isin(*kinds), end)).over(so_far) >= start - reach, F.lit(False))
+        for role, kinds in roles.items()
+    })
     complete = (
         F.when(kind == KINDS.index("secret"), F.col("identifier") | F.col("endpoint"))
         .when(kind == KINDS.index("identifier"), F.col("secret"))
         .otherwise(F.col("identifier") & F.col("secret"))
     )
-    linked = seen.where(complete).groupBy(F.col("doc").alias("_doc"), F.col("tag").alias("_tag"))
-    return written(linked.agg(F.collect_list("part").alias("linked")), "linked_secrets")
+    linked = met.where(F.col("event.asks") & complete).groupBy("doc", "tag").agg(F.collect_list("part").alias("linked"))
+    return written(linked.withColumnsRenamed({"doc": "_doc", "tag": "_tag"}), "linked_secrets")
 
 
 def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", reach: int = REACH) -> DataFrame:

@@ -1,5 +1,7 @@
 """Odd rows and empty tables: nulls, repeated rows, clashing extra columns."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,6 +98,32 @@ def test_linked_parts_count_only_together(spark):
     assert {r["doc"]: len(r["spans"]) for r in secrets.find_secrets(docs).collect()} == {1: 2, 2: 0}
 
 
+def test_reach_runs_from_end_to_start(spark):
+    # The credentials are made up for this test.
+    key = "Zx9Qw8Er7T" * 24
+    texts = [f"key {key} user_name: alice", f"https://site.test/?a={'.' * 300}&key:{key}&b={'.' * 300}", f"key {key} {'.' * 200} user_name: alice"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc"]: len(r["spans"]) for r in secrets.find_secrets(docs).collect()} == {0: 2, 1: 1, 2: 0}
+
+
+def test_parts_meet_as_in_pairwise_comparison(spark):
+    rng = random.Random(3)
+    rows = []
+    for doc in range(200):
+        spans = [(at, rng.randrange(6), at + rng.choice([5, 30, 400])) for at in rng.sample(range(3_000), rng.randint(2, 12))]
+        rows.append((doc, 0, spans))
+    got = secrets.linked_parts(spark.createDataFrame(rows, "doc long, tag long, parts array<struct<start:long,kind:int,end:long>>"), 200)
+    found = {r["_doc"]: sorted(map(tuple, r["linked"])) for r in got.collect()}
+    for doc, _, spans in rows:
+        want = []
+        for a, kind, b in spans:
+            near = {k for c, k, d in spans if c - b <= 200 and a - d <= 200}
+            name, secret, place = (bool(near & set(x)) for x in (secrets.IS_IDENTIFIER, secrets.IS_SECRET, secrets.IS_ENDPOINT))
+            if {3: secret, 4: name or place, 5: name and secret}.get(kind):
+                want.append((a, kind, b))
+        assert found.get(doc, []) == sorted(want)
+
+
 def test_stages_keep_the_columns(spark, small):
     docs = spark.createDataFrame(ROWS, DOCS)
     for _, stage in corpus_pipeline.STAGES[:-1]:
