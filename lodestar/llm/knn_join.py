@@ -38,6 +38,11 @@ def quantised(vectors: DataFrame, scale: int, vec_id: str, embedding: str) -> Da
     return usable.select(F.col(vec_id).cast("long").alias("vec_id"), made.alias("vector")).distinct()
 
 
+def share_of(number: int, shares: int) -> int:
+    """The share an id falls to; even also where all ids have a common factor."""
+    return (number * 0x9E3779B97F4A7C15 % 2**64 >> 32) % shares
+
+
 def stacked(column: pa.Array, width: int) -> np.ndarray:
     """Integer vectors as rows of a matrix; shorter ones end in zeros."""
     out = np.zeros((len(column), width), np.int64)
@@ -177,9 +182,10 @@ def knn_join(
             for i, (number, asks, cell, far) in enumerate(zip(*columns, strict=True)):
                 if asks:
                     first, shared = place[cell]
-                    goes = [(first + number % shared, s) for s in range(slices)]
+                    goes = [(first + share_of(number, shared), s) for s in range(slices)]
                 else:
-                    goes = [(g, number % slices) for g in np.flatnonzero(far >= reach[:, cell]).tolist()]
+                    part = share_of(number, slices)
+                    goes = [(g, part) for g in np.flatnonzero(far >= reach[:, cell]).tolist()]
                 rows += [i] * len(goes)
                 groups += [g for g, _ in goes]
                 parts += [s for _, s in goes]

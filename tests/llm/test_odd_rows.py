@@ -1,6 +1,7 @@
 """Odd rows and empty tables: nulls, repeated rows, clashing extra columns."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,6 +53,22 @@ def test_vectors_without_numbers_take_no_part(spark):
     assert knn_join.knn_join(spark.createDataFrame([], schema), F.col("vec_id") == 0).count() == 0
 
 
+def test_ids_with_a_common_factor_are_dealt_evenly():
+    for shares in (2, 4, 5, 10, 20):
+        held = Counter(knn_join.share_of(20 * n, shares) for n in range(2_000 * shares))
+        assert len(held) == shares and max(held.values()) < 2_200
+
+
+def test_crowded_cells_are_solved_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(knn_join, "QUERY_BLOCK", 8)
+    rows = [(n, [1.0, n / 64]) for n in range(400)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = knn_join.knn_join(vectors, F.col("vec_id") % 20 == 0, k=2, pivots=1).collect()
+    assert sorted((r["query_id"], r["rank"], r["vec_id"]) for r in got) == [
+        (q, rank, best) for q in range(0, 400, 20) for rank, best in ((1, 399 if q else 1), (2, 398 if q else 2))
+    ]
+
+
 def test_archives_of_odd_pages(spark):
     schema = "page_id long, url string, html string"
     pages = spark.createDataFrame([(1, None, None), (2, "u", ""), (None, "u", "x"), (3, "u\nv", "é")], schema)
