@@ -24,8 +24,8 @@ from lodestar.llm.shared import per_text, utf8
 PASSAGE_BYTES = 1_024
 #: Labelled documents the model is fitted on at most, taken in order of a hash of their text.
 FIT_DOCUMENTS = 4_000
-#: Passages of one text that enter fitting at most (evenly spaced); scores use all of them.
-FIT_PASSAGES = 24
+#: Passages laid out at once in fitting, beyond those of one text.
+FIT_PASSAGES = 4_096
 ENCODED, ATTENTION = 32, 16
 #: Scores from here on count as good; below an even chance, so that doubtful texts stay.
 GOOD_SCORE = 0.3
@@ -57,6 +57,21 @@ def passage_features(text: bytes) -> np.ndarray:
     return out
 
 
+def packed(rows: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """A text's passages as their number and the places and values of what is not zero."""
+    at = np.flatnonzero(rows)
+    return len(rows), at.astype(np.uint32), rows.reshape(-1)[at]
+
+
+def laid_out(bags: list[tuple[int, np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The passages of packed texts, one below the other."""
+    out, first = np.zeros((sum(n for n, _, _ in bags), FEATURES), np.float32), 0
+    for n, at, values in bags:
+        out[first : first + n].reshape(-1)[at] = values
+        first += n
+    return out
+
+
 @dataclass
 class AttentionModel:
     """Passage encoder, gated attention and the classifier on the weighted mean."""
@@ -105,7 +120,7 @@ class AttentionModel:
 
 
 def fit_model(texts: list[bytes], labels: list[int], steps: int = 800, batch: int = 128, rate: float = 0.005) -> AttentionModel:
-    """Fit by Adam on shuffled batches; both classes weigh the same in total.
+    """Fit by Adam on shuffled batches of whole texts; both classes weigh the same in total.
 
     With labels of one class only, or none, every text scores that class's share (0.5 if none).
     """
@@ -116,10 +131,8 @@ def fit_model(texts: list[bytes], labels: list[int], steps: int = 800, batch: in
             x[:] = 0
         model.weights["bias"][:] = 0 if not len(y) else 10 * (2 * y[0] - 1)
         return model
-    bags = []
-    for text in texts:
-        rows = passage_features(text)
-        bags.append(rows[np.unique(np.linspace(0, len(rows) - 1, FIT_PASSAGES).astype(int))])
+    bags = [packed(passage_features(text)) for text in texts]
+    lengths = np.array([n for n, _, _ in bags])
     worth = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean())).astype(np.float32)
     draw = np.random.default_rng(0)
     mean = {k: np.zeros_like(x) for k, x in model.weights.items()}
@@ -130,8 +143,11 @@ def fit_model(texts: list[bytes], labels: list[int], steps: int = 800, batch: in
         for at in range(0, len(y), batch):
             step += 1
             rows = order[at : at + batch]
-            sizes = np.array([len(bags[i]) for i in rows])
-            found = model.gradients(np.concatenate([bags[i] for i in rows]), np.cumsum(sizes) - sizes, y[rows], worth[rows])
+            found = dict.fromkeys(model.weights, 0)
+            for part in np.split(rows, np.flatnonzero(np.diff(np.cumsum(lengths[rows]) // FIT_PASSAGES)) + 1):
+                starts = np.cumsum(lengths[part]) - lengths[part]
+                part_found = model.gradients(laid_out([bags[i] for i in part]), starts, y[part], worth[part])
+                found = {k: g + part_found[k] * (worth[part].sum() / worth[rows].sum()) for k, g in found.items()}
             for k, g in found.items():
                 mean[k] = 0.9 * mean[k] + 0.1 * g
                 square[k] = 0.99 * square[k] + 0.01 * g * g
@@ -151,27 +167,19 @@ def fit_on_labels(
 ) -> AttentionModel:
     """Fit on at most ``fit_documents`` labelled documents outside the held-out part.
 
-    Only texts enter the model. Labels other than 0 and 1 are passed over.
+    Only texts enter the model, each with all its passages. Labels other than 0 and 1 are passed over.
     """
     known = labels.where(F.col(label).isin(0, 1)).select(F.col(doc_id).alias("_id"), F.col(label).cast("int").alias("_label"))
     rows = docs.where(~held_out(doc_id)).select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"))
     # Ids are chosen first, so that only the texts of the sample are sorted or sent.
     chosen = known.where(~held_out("_id")).orderBy(F.xxhash64("_id"), "_id").limit(fit_documents)
     sample = rows.join(F.broadcast(chosen), "_id").select("_text", "_label", "_id")
-    table = _clipped(sample).toArrow()
+    table = sample.toArrow()
     order = np.lexsort((table.column("_label").to_numpy(), table.column("_id").to_numpy()))
     texts, marks = utf8(table.column("_text").combine_chunks()), table.column("_label").to_pylist()
     return fit_model([texts[i] for i in order], [marks[i] for i in order])
 
 
-def _clipped(sample: DataFrame) -> DataFrame:
-    """Evenly spaced passages of very long texts, so that the sample's size is bounded."""
-    text, n = F.coalesce("_text", F.lit("")), F.length(F.coalesce("_text", F.lit("")))
-    step = n / FIT_PASSAGES
-    parts = F.transform(F.sequence(F.lit(0), F.lit(FIT_PASSAGES - 1)), lambda i: F.substring(text, (i * step).cast("int") + 1, F.lit(PASSAGE_BYTES)))
-    return sample.withColumn("_text", F.when(n > FIT_PASSAGES * PASSAGE_BYTES, F.array_join(parts, "")).otherwise(text))
-
-
 def score_documents(docs: DataFrame, model: AttentionModel, keep: list[str], text: str = "text") -> DataFrame:
     """The ``keep`` columns and the ``score`` of every whole text; null texts are empty."""
     return per_text(docs, keep, text, lambda x: (model.score(x),), "score double")

@@ -69,6 +69,16 @@ def test_crowded_cells_are_solved_in_parts(spark, monkeypatch):
     ]
 
 
+def test_one_bad_passage_of_a_long_text_is_learnt(spark):
+    # The texts are made up for this test; the bad ones differ in their third passage only.
+    size = passage_quality.PASSAGE_BYTES
+    prose = ("the river ran past the old mill and on to the sea " * 2_000)[: 80 * size]
+    spoiled = prose[: 2 * size] + ("$#@! " * size)[:size] + prose[3 * size :]
+    docs = spark.createDataFrame([(n, (prose, spoiled)[n % 2], 1 - n % 2) for n in range(10)], "doc_id long, text string, quality int")
+    model = passage_quality.fit_on_labels(docs.drop("quality"), docs.drop("text"))
+    assert model.score(spoiled.encode()) < 0.2 < 0.8 < model.score(prose.encode())
+
+
 def test_archives_of_odd_pages(spark):
     schema = "page_id long, url string, html string"
     pages = spark.createDataFrame([(1, None, None), (2, "u", ""), (None, "u", "x"), (3, "u\nv", "é")], schema)
