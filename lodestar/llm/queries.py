@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import byte_bpe, host_rules, knn_join, line_dedup, near_dup, packing, passage_quality, pii, secrets, warc_zip
+from lodestar.llm import (
+    byte_bpe, host_rules, knn_join, line_dedup, near_dup, packing, passage_quality, pii, prefix_trie, secrets, text_likelihood,
+    vector_codes, warc_zip,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -75,3 +78,25 @@ def host_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into training sequences of 4096 tokens."""
     return packing.pack_documents(_table(spark, tables_dir, "documents"), capacity=4096, end_id=1)
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is under models of the corpus's own words."""
+    return text_likelihood.document_likelihoods(_table(spark, tables_dir, "documents"))
+
+
+def vector_codes_with_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector in 16 bytes, with what that loses, and a digest of the codebooks."""
+    codes, books = vector_codes.compress_vectors(_table(spark, tables_dir, "embeddings"))
+    return codes.withColumn("codebooks_sha256", F.lit(vector_codes.codebook_digest(books)))
+
+
+def conversation_beginnings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trie of conversation beginnings, after every five conversations were given common ones.
+
+    Conversations start with up to eight turns of the first of their five, as many as their id's
+    checksum says, so that beginnings of every length are shared.
+    """
+    own = prefix_trie.conversation_paths(_table(spark, tables_dir, "conversations"))
+    first_of_five, turns = F.col("conv") - F.col("conv") % 5, F.crc32(F.col("conv").cast("string").cast("binary")) % 9
+    return prefix_trie.prefix_trie(prefix_trie.with_shared_beginnings(own, first_of_five, turns, most=8))

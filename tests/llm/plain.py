@@ -1,7 +1,10 @@
 """Slow, direct statements of what each corpus operator returns, for comparison."""
 
 import hashlib
+import math
 import re
+import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 
@@ -109,3 +112,67 @@ def text_counts(text):
         seen[x] = seen.get(x, 0) + 1
     repeated = {i + j for i, x in enumerate(windows) if seen[x] > 1 for j in range(8)}
     return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)
+
+
+def word_likelihoods(texts):
+    """doc_id -> (tokens, known tokens, all training tokens, log probability by smoothed counts)."""
+    tokens = {doc: [*WORD.findall(lower(text or "")), None] for doc, text in texts.items()}
+    counts = Counter()
+    for doc, words in tokens.items():
+        if zlib.crc32(str(doc).encode()) % 10:
+            counts.update(words)
+    total = sum(counts.values())
+    whole = total + 0.1 * (len(counts) + 1)
+    return {
+        doc: (len(words), sum(counts[x] > 0 for x in words), total, sum(math.log10((counts[x] + 0.1) / whole) for x in words))
+        for doc, words in tokens.items()
+    }
+
+
+def vector_codes(rows):
+    """From (id, vector, label): all rows (id, code, error, error of the label), and the codebooks."""
+    kept = [(i, np.floor(256 * np.array(v, float)).astype(int), k) for i, v, k in rows if v is not None and None not in v and np.isfinite(v).all()]
+    kept.sort(key=lambda x: x[0])
+    parts = np.array([v for _, v, _ in kept]).reshape(len(kept), 16, -1)
+    books = parts[:64].transpose(1, 0, 2).copy()
+
+    def apart():
+        return [((parts[:, p, None] - books[p]) ** 2).sum(-1) for p in range(16)]
+
+    for _ in range(2):
+        for p, d in enumerate(apart()):
+            for entry in range(books.shape[1]):
+                mine = parts[d.argmin(1) == entry, p]
+                if len(mine):
+                    books[p, entry] = mine.sum(0) // len(mine)
+    errors = sum(d.min(1) for d in apart())
+    codes = np.array([d.argmin(1) for d in apart()], np.uint8).T
+    labels = Counter()
+    for (_, _, k), error in zip(kept, errors):
+        labels[k] += int(error)
+    return [(i, codes[n].tobytes().hex(), int(errors[n]), labels[k]) for n, (i, _, k) in enumerate(kept)], books
+
+
+def turn_order(turn, role, text):
+    """Turns by number, those without one first, equal numbers by digest."""
+    digest = hashlib.md5(f"{len(role)}:{role}{text}".encode()).hexdigest()
+    return turn is not None, turn or 0, digest, len(text.encode())
+
+
+def trie_nodes(conversations):
+    """All nodes over conversations given as id -> tuple of (role, text)."""
+    members, below = defaultdict(list), defaultdict(set)
+    for conv, turns in conversations.items():
+        for depth in range(len(turns) + 1):
+            members[turns[:depth]].append(conv)
+            if depth:
+                below[turns[: depth - 1]].add(turns[:depth])
+    leaves, saved, out = {}, {}, set()
+    for path in sorted(members, key=len, reverse=True):
+        leaves[path] = sum(leaves[x] for x in below[path]) or 1
+        size = len(path[-1][1].encode()) if path else 0
+        saved[path] = sum(saved[x] for x in below[path]) + (len(members[path]) - 1) * size
+        ends = ",".join(str(x) for x in sorted(members[path]) if conversations[x] == path)
+        parent = min(members[path[:-1]]) if path else None
+        out.add((min(members[path]), len(path), parent, len(members[path]), len(below[path]), leaves[path], saved[path], sha256(ends)))
+    return out
