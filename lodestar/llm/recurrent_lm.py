@@ -160,8 +160,10 @@ class RecurrentModel:
         d_states[valid] = self.outputs(made[valid], after[valid], found)[1]
         keep, reset, new = gates[..., :STATE], gates[..., STATE : 2 * STATE], gates[..., 2 * STATE :]
         # What each gate's own slope contributes does not depend on later steps.
-        d_new, d_keep = (1 - keep) * (1 - new**2), (entered - new) * keep * (1 - keep) * 2
-        d_reset = pull * reset * (1 - reset) * 2
+        d_new, d_keep, d_reset = 1 - keep, entered - new, 1 - reset
+        for slope, factors in ((d_keep, (keep, d_new, 2)), (d_new, (1 - new * new,)), (d_reset, (reset, pull, 2))):
+            for x in factors:
+                slope *= x
         d_gates, d_carried = np.empty_like(gates), np.empty_like(gates)
         back, turned = np.zeros_like(state), np.ascontiguousarray(w["carry"].T)
         for t in range(len(before) - 1, -1, -1):
@@ -184,7 +186,7 @@ class RecurrentModel:
 
     def no_memory(self) -> dict[str, np.ndarray]:
         """What ``learn`` remembers of past gradients, before the first one."""
-        return {k: np.full_like(x, 1e-5) for k, x in self.weights.items()}
+        return {k: np.full_like(x, 300) for k, x in self.weights.items()}
 
     def learn(self, docs: list[np.ndarray], memory: dict[str, np.ndarray], rate: float) -> None:
         """One pass over documents, laid end to end and cut into lanes of equal length."""
@@ -195,11 +197,10 @@ class RecurrentModel:
         lanes[: len(stream)] = stream
         for before, after, state in windows(lanes.reshape(count, steps).T):
             found, state[:] = self.gradients(before, after, state)
-            seen = max(1, int((after >= 0).sum()))
             for name, slope in found.items():
-                slope /= seen
-                memory[name] += slope * slope
-                slope /= np.sqrt(memory[name])
+                squares = slope * slope
+                memory[name] += squares
+                slope /= np.sqrt(memory[name], out=squares)
                 slope *= rate
                 self.weights[name] -= slope
 

@@ -65,21 +65,19 @@ def word_parts(text: bytes) -> Iterator[list[bytes]]:
         at = end
 
 
-def word_key(word: bytes) -> bytes:
-    """The word itself, or for one of 40 bytes or more its beginning and a digest."""
-    return word if len(word) < 40 else word[:24] + xxhash.xxh3_128_digest(word)
+def shorten(times: Counter[bytes]) -> None:
+    """Replace words of 40 bytes or more by their beginning and a digest, 40 bytes in all."""
+    for word in [x for x in times if len(x) >= 40]:
+        n = times.pop(word)
+        times[word[:24] + xxhash.xxh3_128_digest(word)] += n
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen: Counter[bytes] = Counter()
 
     def flushed() -> pa.RecordBatch:
-        long = [x for x in seen if len(x) >= 40]
-        rows = Counter({word_key(x): 0 for x in long})
-        for x in long:
-            rows[word_key(x)] += seen.pop(x)
-        keys = pa.array([*seen, *rows], pa.binary())
-        numbers = pa.array([*seen.values(), *rows.values()], pa.int64())
+        shorten(seen)
+        keys, numbers = pa.array([*seen], pa.binary()), pa.array([*seen.values()], pa.int64())
         seen.clear()
         return pa.RecordBatch.from_arrays([keys, numbers], ["word", "n"])
 
@@ -123,10 +121,18 @@ def count_words(docs: DataFrame, text: str = "text", frequent: int = FREQUENT_WO
     counted = docs.select(F.col(text)).mapInArrow(_counted, "word binary, n bigint")
     table = written(counted.groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
     tokens, distinct = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    # Counts by size, sixteen steps to a doubling, tell where to draw the line without a sort.
+    size = F.floor(F.log2("n") * 16)
+    sizes, room, least = table.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect(), frequent - 1, None
+    for r in sizes:
+        room -= r["count"]
+        if room < 0:
+            break
+        least = r["size"]
     # The end is always among them, so that it is never looked up by a join.
-    top = table.orderBy(F.col("word") != END_KEY, F.desc("n"), "word").limit(frequent).toArrow()
-    words, numbers = top.column("word").to_pylist(), top.column("n").to_numpy()
-    return WordCounts(table, tokens, distinct, words, numbers)
+    top = table.where((size >= F.lit(least)) | (F.col("word") == END_KEY)).collect()
+    top.sort(key=lambda r: (r["word"] != END_KEY, -r["n"], r["word"]))
+    return WordCounts(table, tokens, distinct, [bytes(r["word"]) for r in top], np.array([r["n"] for r in top], np.int64))
 
 
 def numbered(text: bytes, number: dict[bytes, int], missing: int) -> np.ndarray:
@@ -190,8 +196,7 @@ SCORED = (
     "row bigint, doc bigint, held_out boolean, n_tokens bigint, n_known bigint, "
     "base double, score double, word binary, times bigint"
 )
-NO_SCORES = (None,) * 6
-ROWS_AT_ONCE = 50_000
+RARE_AT_ONCE = 100_000
 
 
 def _scored(model: RecurrentModel, counts: WordCounts):
@@ -216,9 +221,17 @@ def _scored(model: RecurrentModel, counts: WordCounts):
         row = itertools.count(first)
         waiting: list[tuple] = []
         docs: list[np.ndarray] = []
-        rare: list[tuple] = []
+        rare: tuple[list[int], list[bytes], list[int]] = [], [], []
         held = 0
 
+        def to_look_up() -> pa.RecordBatch:
+            rows, words, times = (pa.array(x, kind) for x, kind in zip(rare, (pa.int64(), pa.binary(), pa.int64()), strict=True))
+            empty = arrow_batch([], SCORED).schema
+            blank = [pa.nulls(len(rows), x.type) for x in list(empty)[1:-2]]
+            for x in rare:
+                x.clear()
+            return pa.RecordBatch.from_arrays([rows, *blank, words, times], schema=empty)
+
         def finished() -> pa.RecordBatch:
             likely = model.log_likelihoods(docs) if docs else []
             made = [(*x[:-1], x[-1] + log / math.log(10), None, None) for x, log in zip(waiting, likely, strict=True)]
@@ -235,11 +248,12 @@ def _scored(model: RecurrentModel, counts: WordCounts):
                     tokens, known = tokens + len(found), known + len(found) - len(unknown)
                     base, rest = base + logs[found].sum(), rest + other_logs[found].sum()
                     parts.append(slots[found])
-                    times = Counter(word_key(words[i]) for i in unknown)
-                    rare += [(at, *NO_SCORES, x, n) for x, n in times.items()]
-                    if len(rare) >= ROWS_AT_ONCE:
-                        yield arrow_batch(rare, SCORED)
-                        rare.clear()
+                    times = Counter([words[i] for i in unknown.tolist()])
+                    shorten(times)
+                    for column, more in zip(rare, ([at] * len(times), times, times.values()), strict=True):
+                        column.extend(more)
+                    if len(rare[0]) >= RARE_AT_ONCE:
+                        yield to_look_up()
                 parts.append(np.array([END], np.int32))
                 docs.append(np.concatenate(parts))
                 outside = int((docs[-1] == OTHER).sum())
@@ -248,7 +262,7 @@ def _scored(model: RecurrentModel, counts: WordCounts):
                 if held >= TOKENS_AT_ONCE:
                     yield finished()
                     held = 0
-        yield arrow_batch(rare, SCORED)
+        yield to_look_up()
         yield finished()
 
     return run

@@ -36,7 +36,7 @@ def test_rare_words_are_looked_up(spark, small, monkeypatch):
     docs = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text")
     learnt = docs.where(~text_likelihood.held_out("doc_id"))
     counts = text_likelihood.count_words(learnt, frequent=100)
-    assert len(counts.frequent) == 100 and counts.frequent[0] == b""
+    assert 10 < len(counts.frequent) <= 100 and counts.frequent[0] == b""
     want = plain.word_likelihoods({r.doc_id: r.text for r in docs.collect()})
     monkeypatch.setattr(text_likelihood.count_words, "__defaults__", ("text", 100))
     got = text_likelihood.document_likelihoods(docs, rounds=1).collect()
