@@ -19,6 +19,8 @@ from lodestar.spec import EntitySpec
 # rare values are re-rendered from the shortest precision, up to 17 digits,
 # that reads back as the same double.
 _MAX_SHORT_PRECISION = 17
+# Below this, doubles lose digits one by one, and Java prints at least two: 4.9E-324 for 5.0E-324.
+_LEAST_NORMAL = 2.2250738585072014e-308
 
 
 def _let(value: Column, body) -> Column:
@@ -74,6 +76,7 @@ def double_text(c) -> Column:
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(x == 0, F.lit("0.0"))
+        .when(F.abs(x) < F.lit(_LEAST_NORMAL), _fix_long(x))
         .when(F.length(java) >= 17, _let(java, pick))
         .otherwise(java)
     )

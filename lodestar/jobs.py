@@ -25,11 +25,15 @@ from lodestar.operators import runlog as L
 from lodestar.operators import upkeep as U
 from lodestar.operators.keys import assign_ordered_ids
 from lodestar.plans.batch_run import full_refresh, restore
+from lodestar.plans.publish import publish_merge
 from lodestar.plans.replay import RunFailed, preview, replay, run_once
+from lodestar.plans.replay import stage_append as append_batch
 from lodestar.sources.csv_landing import files_as_feed, lowercase_header, parse_csv_files
 from lodestar.sources.tables import max_value, read_table
 from lodestar.sources.warehouse import Warehouse, new_warehouse_root
 from lodestar.spec import EXOPLANETS, RUN_LOG_SCHEMA
+from lodestar.streaming.feed_quality import feed_quality_result, start_feed_quality
+from lodestar.streaming.recurring import finish_load, start_recurring_load
 
 SPEC = EXOPLANETS
 
@@ -396,7 +400,7 @@ def merge_upsert(spark: SparkSession, d: str) -> DataFrame:
         return wh.dimension()
     now = max_value(source, "load_dttm")
     source = source.withColumn("load_dttm", F.lit(now).cast("timestamp_ntz"))
-    wh.publish_dimension(M.merge_runs(wh.dimension(), source), int(run_id))
+    publish_merge(wh, source, run_id)
     return wh.dimension()
 
 
@@ -475,7 +479,7 @@ def stage_append(spark: SparkSession, d: str) -> DataFrame:
     """Staging after appending the newest extract's batch under a new run id."""
     wh = _seeded(spark, d, "stage_append")
     extracts = _extracts(spark, d)
-    run_once(wh, _feed(spark, d), extracts, _latest_extract_id(extracts), halt_after_staging=True)
+    append_batch(wh, _feed(spark, d), extracts, _latest_extract_id(extracts))
     return wh.staging()
 
 
@@ -531,6 +535,29 @@ def load_csv_landing(spark: SparkSession, d: str) -> DataFrame:
     return wh.dimension()
 
 
+def _feed_stream(spark, d):
+    """The feed as a stream's source path and schema."""
+    path = f"{d.rstrip('/')}/planet_feed.parquet"
+    # A stream takes a pattern, but no single file.
+    return f"{path}*", spark.read.parquet(path).schema
+
+
+def recurring_stream_load(spark: SparkSession, d: str) -> DataFrame:
+    """The dimension kept current from the feed as a stream, each extract one run."""
+    extracts = _extracts(spark, d)
+    wh = _seeded(spark, d, "stream_load")
+    start_recurring_load(wh, *_feed_stream(spark, d), extracts, f"{wh.root}/checkpoint").awaitTermination()
+    finish_load(wh, extracts)
+    return wh.dimension()
+
+
+def stream_feed_quality(spark: SparkSession, d: str) -> DataFrame:
+    """Line, key and date quality of every extract of the streamed feed."""
+    state = new_warehouse_root(spark, "stream_quality")
+    start_feed_quality(spark, *_feed_stream(spark, d), state).awaitTermination()
+    return feed_quality_result(spark, state, _extracts(spark, d))
+
+
 def full_refresh_load(spark: SparkSession, d: str) -> DataFrame:
     """The dimension after merging the newest landed values of every planet, without a watermark."""
     wh = _seeded(spark, d, "full_refresh", staging=False)

@@ -8,12 +8,13 @@ are untouched. A name absent from the dimension is inserted with the next id.
 
 ``merge_runs`` applies any number of runs at once and gives the dimension a
 one-run-at-a-time replay would leave: per name only the run sequence matters,
-so one shuffle on the key replaces a loop of full-table rewrites.
+so one shuffle on the key replaces a loop of full-table rewrites. A stored dimension
+is merged by ``plans.publish``, which reads and rewrites only the buckets it has to.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.operators.keys import assign_ordered_ids
@@ -39,39 +40,42 @@ def _source_summary(source: DataFrame, spec: EntitySpec) -> DataFrame:
     )
 
 
-def merge_runs(dimension: DataFrame, source: DataFrame, spec: EntitySpec = EXOPLANETS) -> DataFrame:
-    """The dimension after applying the runs in ``source`` in run order."""
-    k = spec.key
-    summary = _source_summary(source, spec)
-    dim_cols = dimension.columns
-    matched = dimension.join(summary, k, "left")
-    changed = F.col("_first").isNotNull() & (
-        (F.col("_last.source_run_id") > F.col("_first.source_run_id"))
-        | (F.col("_first.source_row_hash") != F.col("source_row_hash"))
+def merged_rows(dimension: DataFrame, source: DataFrame, spec: EntitySpec = EXOPLANETS) -> DataFrame:
+    """The dimension after applying the runs in ``source``, new keys still without an id.
+
+    One full outer join on the key. ``_first_run`` is the run that brought a new key.
+    """
+    both = dimension.join(_source_summary(source, spec), spec.key, "full_outer")
+    new = F.col("id").isNull()
+    changed = new | (F.col("_last.source_run_id") > F.col("_first.source_run_id")) | (
+        F.col("_first.source_row_hash") != F.col("source_row_hash")
     )
-    updated = matched.select(
+
+    def taken(column: str, value) -> Column:
+        return F.when(changed, value).otherwise(F.col(column)).alias(column)
+
+    return both.select(
         "id",
-        k,
-        *[F.when(changed, F.col(f"_last.{c}")).otherwise(F.col(c)).alias(c) for c in spec.attributes],
-        F.when(changed, F.col("_last.source_row_hash")).otherwise(F.col("source_row_hash")).alias("source_row_hash"),
-        "first_seen_dttm",
-        F.when(changed, F.col("_last.load_dttm")).otherwise(F.col("last_seen_dttm")).alias("last_seen_dttm"),
-        F.when(changed, F.lit(True)).otherwise(F.col("is_current")).alias("is_current"),
+        spec.key,
+        *[taken(c, F.col(f"_last.{c}")) for c in (*spec.attributes, "source_row_hash")],
+        F.coalesce("first_seen_dttm", "_first.load_dttm").alias("first_seen_dttm"),
+        taken("last_seen_dttm", F.col("_last.load_dttm")),
+        taken("is_current", F.lit(True)),
+        F.when(new, F.col("_first.source_run_id")).alias("_first_run"),
     )
-    start = dimension.agg(F.max("id")).first()[0]
-    start = int(start) + 1 if start is not None else 1
-    new = summary.join(dimension.select(k), k, "left_anti")
-    new = new.select(
-        k,
-        *[F.col(f"_last.{c}").alias(c) for c in spec.attributes],
-        F.col("_last.source_row_hash").alias("source_row_hash"),
-        F.col("_first.load_dttm").alias("first_seen_dttm"),
-        F.col("_last.load_dttm").alias("last_seen_dttm"),
-        F.lit(True).alias("is_current"),
-        F.col("_first.source_run_id").alias("_first_run"),
-    )
-    new = assign_ordered_ids(new, ["_first_run", k], start).drop("_first_run")
-    return updated.unionByName(new.select(*dim_cols))
+
+
+def with_new_ids(rows: DataFrame, start: int, spec: EntitySpec = EXOPLANETS) -> DataFrame:
+    """Give new keys their ids, by the run that brought them and then by key."""
+    return assign_ordered_ids(rows.drop("id"), ["_first_run", spec.key], start).drop("_first_run")
+
+
+def merge_runs(dimension: DataFrame, source: DataFrame, spec: EntitySpec = EXOPLANETS) -> DataFrame:
+    """The dimension after applying the runs in ``source`` in run order."""
+    rows = merged_rows(dimension, source, spec)
+    last = dimension.agg(F.max("id")).first()[0] or 0
+    new = with_new_ids(rows.where(F.col("id").isNull()), last + 1, spec)
+    return rows.where(F.col("id").isNotNull()).drop("_first_run").unionByName(new)
 
 
 def source_key_conflicts(source: DataFrame, spec: EntitySpec = EXOPLANETS) -> DataFrame:

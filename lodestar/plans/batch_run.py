@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from lodestar.operators.clean import clean_batches, keep_last, too_long
 from lodestar.operators.keys import assign_ordered_ids
-from lodestar.operators.merge import merge_runs, source_key_conflicts
+from lodestar.operators.merge import source_key_conflicts
+from lodestar.plans.publish import publish_merge
 from lodestar.plans.replay import end_time, failed
 from lodestar.sources.tables import max_value
 from lodestar.sources.warehouse import Warehouse, midnight
@@ -29,11 +30,10 @@ def run_batch(warehouse: Warehouse, read_batch: Callable[[], DataFrame], now: dt
     step, is logged as FAILED and raised; the dimension then stays as it was.
     """
     spec = warehouse.spec
-    dimension = warehouse.dimension()
     run_id = warehouse.next_run_id()
     run = {
         "id": run_id, "entity_name": spec.entity_name, "start_time": now, "status": "RUNNING",
-        "watermark_before": midnight(max_value(dimension, spec.watermark)),
+        "watermark_before": midnight(warehouse.dimension_limits()[1]),
     }
     warehouse.log_events([run])
     try:
@@ -44,16 +44,17 @@ def run_batch(warehouse: Warehouse, read_batch: Callable[[], DataFrame], now: dt
         count, latest = staged.agg(F.count("*"), F.max(spec.watermark)).first()
         if not source_key_conflicts(staged, spec).isEmpty():
             raise ValueError(f"IntegrityError: run {run_id}: one key occurs more than once in the batch")
+        done = run | {
+            "status": "SUCCESS", "rows_loaded": count, "end_time": end_time(now), "closed": True,
+            "watermark_after": midnight(latest) or run["watermark_before"],
+        }
         if count:
-            warehouse.publish_dimension(merge_runs(dimension, staged, spec), run_id)
+            publish_merge(warehouse, staged, run_id, [done])
+        else:
+            warehouse.log_events([done])
     except Exception as error:
         warehouse.log_events([failed(run, error)])
         raise
-    done = run | {
-        "status": "SUCCESS", "rows_loaded": count, "end_time": end_time(now),
-        "watermark_after": midnight(latest) or run["watermark_before"],
-    }
-    warehouse.log_events([done])
     return done
 
 
@@ -105,7 +106,7 @@ def restore(warehouse: Warehouse, staging: DataFrame, run_log: DataFrame) -> Dat
     source = rows.join(skipped, "source_run_id", "left_anti").drop("load_dttm").join(clocks, "source_run_id")
     last = max_value(source, "source_run_id")
     if last is not None:
-        warehouse.publish_dimension(merge_runs(warehouse.dimension(), source, spec), last)
+        publish_merge(warehouse, source, last)
     return warehouse.dimension()
 
 

@@ -15,7 +15,7 @@ condition is "some witness row is dated after W", so a handful of figures per
 extract (one small row each, collected to the driver) decide every run's
 watermark and status in order. With those fixed, staging for all runs is one
 partitioned write and the merge of all successful runs is one shuffle on the
-key (``merge_runs``), which leaves the dimension a one-by-one replay would.
+key (``publish_merge``), which leaves the dimension a one-by-one replay would.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators.clean import dedup_keep_last, too_long, typed_rows, with_fingerprint
 from lodestar.operators.keys import assign_ordered_ids
-from lodestar.operators.merge import merge_runs
+from lodestar.plans.publish import publish_merge
 from lodestar.sources.warehouse import Warehouse, midnight
 from lodestar.spec import EXOPLANETS, EntitySpec
 
@@ -153,7 +153,7 @@ def preview(warehouse: Warehouse, feed: DataFrame, extracts: DataFrame) -> DataF
     typed, survivors = batch_candidates(feed, spec)
     profiles = extract_profiles(typed, survivors, extracts, spec)
     first = warehouse.next_run_id()
-    watermark = warehouse.dimension().agg(F.max(spec.watermark)).first()[0]
+    _, watermark = warehouse.dimension_limits()
     runs = plan_runs(profiles, watermark, list(range(first, first + len(profiles))), spec.entity_name)
     rows = [
         (r["id"], r["extract_id"], r["start_time"], r["status"], r["watermark_before"],
@@ -217,8 +217,7 @@ def _replay(warehouse, typed, survivors, extracts, run_ids, halt_after_staging)
     if run_ids is None:
         first = warehouse.next_run_id()
         run_ids = list(range(first, first + len(order)))
-    dimension = warehouse.dimension()
-    watermark = dimension.agg(F.max(spec.watermark)).first()[0]
+    _, watermark = warehouse.dimension_limits()
     # Only the first run's watermark is known yet; the others' follow from the runs before them.
     started = [
         {
@@ -230,7 +229,7 @@ def _replay(warehouse, typed, survivors, extracts, run_ids, halt_after_staging)
     ]
     warehouse.log_events(started)
     try:
-        return _load(warehouse, typed, survivors, extracts, run_ids, dimension, watermark, halt_after_staging)
+        return _load(warehouse, typed, survivors, extracts, run_ids, watermark, halt_after_staging)
     except Exception as error:
         warehouse.log_events([failed(r, error) for r in started])
         raise
@@ -252,30 +251,22 @@ def staged_by(warehouse: Warehouse, run_ids: list[int]) -> DataFrame:
     return warehouse.staging().join(F.broadcast(runs), "source_run_id", "left_semi")
 
 
-def _load(warehouse, typed, survivors, extracts, run_ids, dimension, watermark, halt_after_staging) -> ReplayResult:
+def _load(warehouse, typed, survivors, extracts, run_ids, watermark, halt_after_staging) -> ReplayResult:
     spec = warehouse.spec
     profiles = extract_profiles(typed, survivors, extracts, spec)
     runs = plan_runs(profiles, watermark, run_ids, spec.entity_name)
-    if any(r["stage"] for r in runs):
-        rows = _batch_rows(survivors, runs, spec)
-        start = warehouse.max_staging_id() + 1
-        rows = assign_ordered_ids(rows, ["source_run_id", spec.key, spec.watermark], start)
-        warehouse.write_staging(rows)
     staged_ids = [r["id"] for r in runs if r["stage"]]
     counts = {}
     if staged_ids:
-        counts = {
-            row["source_run_id"]: row["count"]
-            for row in staged_by(warehouse, staged_ids).groupBy("source_run_id").count().collect()
-        }
+        rows = _batch_rows(survivors, runs, spec)
+        rows = assign_ordered_ids(rows, ["source_run_id", spec.key, spec.watermark], warehouse.max_staging_id() + 1)
+        written = warehouse.write_staging(rows)
+        # Of several runs, each one's share is read off its own partition.
+        shares = staged_by(warehouse, staged_ids).groupBy("source_run_id").count().collect() if len(staged_ids) > 1 else []
+        counts = dict(map(tuple, shares)) or {staged_ids[0]: written}
     if halt_after_staging:
-        return ReplayResult(runs=[], staged_counts=counts)
+        return ReplayResult(runs=[r | {"status": "RUNNING"} for r in runs], staged_counts=counts)
     merged = [r["id"] for r in runs if r["merge"]]
-    version = None
-    if merged:
-        source = staged_by(warehouse, merged)
-        version = max(merged)
-        warehouse.publish_dimension(merge_runs(dimension, source, spec), version)
     final = []
     for r in runs:
         ok = r["status"] == "SUCCESS"
@@ -291,21 +282,15 @@ def _load(warehouse, typed, survivors, extracts, run_ids, dimension, watermark,
                 "watermark_after": (midnight(r["batch_max"]) or r["watermark_before"]) if ok else None,
                 "error_message": r["error_message"],
                 "extract_id": r["extract_id"],
+                "closed": True,
             }
         )
-    warehouse.log_events(final)
-    return ReplayResult(runs=final, published_version=version, staged_counts=counts)
-
-
-def _close_published(warehouse: Warehouse, run_id: int, extract_id: int) -> dict:
-    """Log the success of a run that stopped after publishing, from what it staged."""
-    spec = warehouse.spec
-    started = warehouse.run_log().where(F.col("id") == F.lit(run_id)).first().asDict()
-    rows, latest = warehouse.staged_run(run_id).agg(F.count("*"), F.max(spec.watermark)).first()
-    done = {"status": "SUCCESS", "rows_loaded": rows, "watermark_after": midnight(latest) or started["watermark_before"]}
-    run = started | done | {"extract_id": extract_id, "end_time": end_time(started["start_time"]), "error_message": None}
-    warehouse.log_events([run])
-    return run
+    if merged:
+        # The log events take effect with the version, so a stop in between leaves neither or both.
+        publish_merge(warehouse, staged_by(warehouse, merged), max(merged), final)
+    else:
+        warehouse.log_events(final)
+    return ReplayResult(runs=final, published_version=max(merged, default=None), staged_counts=counts)
 
 
 def run_once(
@@ -316,9 +301,13 @@ def run_once(
     run_id: int | None = None,
     halt_after_staging: bool = False,
 ) -> dict | None:
-    """One daily run over one extract; raises ``RunFailed`` after logging a failure."""
-    if run_id is not None and warehouse.has_published(run_id):
-        return _close_published(warehouse, run_id, extract_id)
+    """One daily run over one extract; raises ``RunFailed`` after logging a failure.
+
+    Returns the run's log row. A run that a restart finds finished is not repeated.
+    """
+    done = None if run_id is None else warehouse.closed_run(run_id)
+    if done is not None and done["status"] == "SUCCESS":
+        return done
     one = extracts.where(F.col("extract_id") == F.lit(extract_id))
     rows = feed.where(F.col("extract_id") == F.lit(extract_id))
     result = replay(
@@ -330,3 +319,14 @@ def run_once(
     if run["status"] == "FAILED":
         raise RunFailed(run["id"], run["error_message"])
     return run
+
+
+def stage_append(warehouse: Warehouse, feed: DataFrame, extracts: DataFrame, extract_id: int, run_id: int | None = None) -> int:
+    """Append one extract's batch to staging under a new run id, without merging it.
+
+    Returns the number of rows written: 0 for a batch that is empty or refused.
+    """
+    rows = feed.where(F.col("extract_id") == F.lit(extract_id))
+    one = extracts.where(F.col("extract_id") == F.lit(extract_id))
+    result = replay(warehouse, rows, one, None if run_id is None else [run_id], halt_after_staging=True)
+    return sum(result.staged_counts.values())

@@ -44,11 +44,12 @@ def test_parse_year(spark):
 
 def test_double_text_is_shortest_round_trip(spark):
     rng = random.Random(7)
-    vals = [5500.0, 3.5, 0.001, 1e7, 4e-4, 1e23, 2e23, 0.1, 9999999.999, 1.234e-5, 100.5, -2.5e-9, 123456789.0]
+    vals = [5500.0, 3.5, 0.001, 1e7, 4e-4, 1e23, 2e23, 0.1, 9999999.999, 1.234e-5, 100.5, -2.5e-9, 123456789.0, 5e-324, -1.5e-323, 2.2250738585072014e-308]
     for _ in range(3000):
         x = struct.unpack("d", struct.pack("Q", rng.getrandbits(64)))[0]
-        if x == x and abs(x) != float("inf") and abs(x) > 1e-300:
+        if x == x and abs(x) != float("inf"):
             vals.append(x)
+    vals += [struct.unpack("d", struct.pack("Q", rng.getrandbits(rng.randint(1, 52))))[0] for _ in range(1000)]
     for _ in range(3000):
         vals.append(float(f"{rng.uniform(1, 10):.{rng.randint(1, 6)}f}e{rng.randint(-8, 12)}"))
     df = spark.createDataFrame([(v,) for v in vals], "x double")

@@ -32,7 +32,7 @@ def test_extracts_split_over_batches_lose_no_rows(spark, small):
     for extract in first:
         for part in range(2):
             rows = feed.where((F.col("extract_id") == extract) & (F.col("line_no") % 2 == part))
-            load_batch(wh, rows, extracts, f"{extract}-{part}")
+            load_batch(wh, rows.withColumn("arrived_in", F.lit(f"{extract}-{part}")), extracts)
     finish_load(wh, extracts)
     whole = _warehouse(spark, small, "whole")
     chosen = F.col("extract_id").isin(first)

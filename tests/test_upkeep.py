@@ -189,19 +189,17 @@ def test_restart_after_publishing_logs_the_rows(spark, small, monkeypatch):
     # Made up for the test: an extract of one clean planet, so that the first run succeeds.
     planet = {"pl_name": F.lit("Made-up 1 b"), "disc_pubdate": F.lit("2024-01-01"), "disc_year": F.lit("2024")}
     one = feed.limit(1).withColumns(planet)
-    extract, log, events = one.first()["extract_id"], wh.log_events, []
+    extract, publish = one.first()["extract_id"], wh.publish
 
-    def stop_at_the_end(rows):
-        events.append(rows)
-        if len(events) > 1:
-            raise KeyboardInterrupt
-        log(rows)
+    def publish_and_stop(*args):
+        publish(*args)
+        raise KeyboardInterrupt
 
-    monkeypatch.setattr(wh, "log_events", stop_at_the_end)
+    monkeypatch.setattr(wh, "publish", publish_and_stop)
     with pytest.raises(KeyboardInterrupt):
         run_once(wh, one, extracts, extract, run_id=1)
-    monkeypatch.setattr(wh, "log_events", log)
-    run_once(wh, one, extracts, extract, run_id=1)
+    monkeypatch.setattr(wh, "publish", publish)
+    assert run_once(wh, one, extracts, extract, run_id=1)["rows_loaded"] == 1
     row = wh.run_log().first()
     assert (row.status, row.rows_loaded, row.watermark_after) == ("SUCCESS", 1, dt.datetime(2024, 1, 1))
     assert wh.dimension().count() == 1
