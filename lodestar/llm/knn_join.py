@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from lodestar.llm.shared import written
 
 PIVOTS = 64
-#: Queries solved together, and candidates sent to one task with them.
-QUERY_BLOCK, CANDIDATE_BLOCK = 2_048, 65_536
+#: Queries of one group, and candidates sent to one task with them.
+QUERY_BLOCK, CANDIDATE_BLOCK = 65_536, 65_536
+#: Queries solved at once.
+QUERY_SLICE = 2_048
 #: Candidates whose scores are held at once.
 SLICE = 1_024
 CELLS = "vec_id bigint, vector binary, is_query boolean, cell int, far double"
@@ -196,8 +198,12 @@ def knn_join(
         asks = rows["is_query"].to_numpy(bool)
         ids = rows["vec_id"].to_numpy()
         values = np.frombuffer(b"".join(rows["vector"]), kept).reshape(len(rows), width)
-        found, match, score = top_scores(ids[asks], values[asks], ids[~asks], values[~asks], k, exact)
-        return pd.DataFrame({"query_id": ids[asks][found], "vec_id": match, "score": score})
+        made = []
+        for at in range(0, int(asks.sum()), QUERY_SLICE):
+            part = slice(at, at + QUERY_SLICE)
+            found, match, score = top_scores(ids[asks][part], values[asks][part], ids[~asks], values[~asks], k, exact)
+            made.append(pd.DataFrame({"query_id": ids[asks][part][found], "vec_id": match, "score": score}))
+        return pd.concat(made) if made else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
 
     sent = celled.mapInArrow(send, "vec_id bigint, vector binary, is_query boolean, g int, s int")
     local = sent.groupBy("g", "s").applyInPandas(solve, RESULT)

@@ -164,8 +164,10 @@ def drop_shared_lines(
     Returns the ``keep`` columns, ``kept_text`` (never null), ``n_lines`` before
     removal and ``n_dropped``.
     """
-    maps = keep_bitmaps(docs, doc_id, text, min_chars, min_docs).withColumnsRenamed({"doc": "_doc", "tag": "_tag"})
-    same = F.col(doc_id).cast("long").eqNullSafe(F.col("_doc")) & (F.xxhash64(text) == F.col("_tag"))
-    joined = join_small(docs, maps, same, payload="bitmap")
-    ddl = "kept_text string, n_lines bigint, n_dropped bigint"
-    return per_text(joined, keep, text, apply_bitmap, ddl, also=["bitmap"])
+    maps = keep_bitmaps(docs, doc_id, text, min_chars, min_docs)
+    # Kept columns travel in one, so that their names can't clash with others.
+    rows = docs.select(F.struct(*keep).alias("row"), F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
+    same = F.col("id").eqNullSafe(F.col("doc")) & (F.xxhash64("text") == F.col("tag"))
+    joined = join_small(rows, maps, same, payload=F.length("bitmap"))
+    made = per_text(joined, ["row"], "text", apply_bitmap, "kept_text string, n_lines bigint, n_dropped bigint", also=["bitmap"])
+    return made.select("row.*", "kept_text", "n_lines", "n_dropped")

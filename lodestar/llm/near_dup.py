@@ -30,8 +30,8 @@ COORDINATES = 32
 #: fall short of it in four cases of 100,000.
 AGREEMENT = 14
 SHINGLE_WORDS = 5
-#: Documents of one posting list compared in one task; longer lists are dealt out in pairs of blocks.
-BLOCK = 4_096
+#: Shingles of a posting list's documents that make up a block; longer lists are dealt out in pairs of blocks.
+BLOCK = 1_000_000
 _draw = np.random.default_rng(5)
 MULTIPLIERS = _draw.integers(1, 1 << 62, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 MASKS = _draw.integers(1, 1 << 63, COORDINATES, dtype=np.uint64)
@@ -79,7 +79,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def posted(classes: DataFrame) -> DataFrame:
     """Each class under its rarest coordinate-value pairs, as many as agreement demands."""
-    pairs = classes.select("doc", F.posexplode("signature").alias("place", "value"))
+    pairs = classes.select("doc", "n_shingles", F.posexplode("signature").alias("place", "value"))
     shared = pairs.groupBy("place", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     common = pairs.join(shared, ["place", "value"])
     own = Window.partitionBy("doc")
@@ -87,17 +87,28 @@ def posted(classes: DataFrame) -> DataFrame:
         "rank": F.row_number().over(own.orderBy("n", "place")), "held": F.count(F.lit(1)).over(own),
     })
     # Pairs that no other class has come first in the prefix and lead nowhere.
-    return ranked.where(F.col("rank") <= F.col("held") - (AGREEMENT - 1)).select("place", "value", "doc")
+    return ranked.where(F.col("rank") <= F.col("held") - (AGREEMENT - 1)).select("place", "value", "doc", "n_shingles")
 
 
 def distinct_lists(posts: DataFrame) -> DataFrame:
-    """One posting list of each membership: (place, value, n) of lists with company."""
+    """One posting list of each membership: its place, value and all shingles of its documents, where it has several."""
     member = F.xxhash64("doc").cast("decimal(38,0)")
     lists = posts.groupBy("place", "value").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(member).alias("sum"), F.bit_xor(F.xxhash64("doc", F.lit(1))).alias("xor")
+        F.count(F.lit(1)).alias("n"), F.sum(member).alias("sum"), F.bit_xor(F.xxhash64("doc", F.lit(1))).alias("xor"),
+        F.sum("n_shingles").alias("held"),
     )
     first = F.min(F.struct("place", "value")).alias("at")
-    return lists.where("n > 1").groupBy("n", "sum", "xor").agg(first).select("at.place", "at.value", "n")
+    return lists.where("n > 1").groupBy("n", "sum", "xor", "held").agg(first).select("at.place", "at.value", "held")
+
+
+def in_blocks(posts: DataFrame, block: int) -> DataFrame:
+    """Each posting list's documents, dealt out in pairs (i, j) of blocks of about ``block`` shingles."""
+    lists = distinct_lists(posts).withColumnsRenamed({"place": "p", "value": "v"})
+    chosen = posts.join(lists, (F.col("place") == F.col("p")) & (F.col("value") == F.col("v"))).drop("p", "v")
+    blocks = F.ceil(F.col("held") / block).cast("int")
+    own = F.pmod(F.xxhash64("doc"), blocks).cast("int")
+    paired = chosen.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return paired.select("place", "value", F.least(own, "other").alias("i"), F.greatest(own, "other").alias("j"), "doc", "n_shingles")
 
 
 def linked_members(docs: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -156,19 +167,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     features = written(source.mapInArrow(_features, FEATURES + ", signature array<int>"), "shingle_features")
     usable = features.where("n_shingles > 0 AND doc IS NOT NULL")
     classes = written(
-        usable.groupBy("same").agg(F.min("doc").alias("doc"), F.max("doc").alias("last"), F.first("signature").alias("signature")),
+        usable.groupBy("same").agg(F.min("doc").alias("doc"), F.max("doc").alias("last"), F.first("signature").alias("signature"),
+                                    F.first("n_shingles").alias("n_shingles")),
         "copy_classes",
     )
     posts = written(posted(classes), "coordinate_posts")
-    lists = distinct_lists(posts).withColumnsRenamed({"place": "p", "value": "v"})
-    chosen = posts.join(lists, (F.col("place") == F.col("p")) & (F.col("value") == F.col("v"))).drop("p", "v")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    block = F.pmod(F.xxhash64("doc"), blocks).cast("int")
-    dealt = written(
-        chosen.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("place", "value", F.least(block, "other").alias("i"), F.greatest(block, "other").alias("j"), "doc"),
-        "posting_lists",
-    )
+    dealt = written(in_blocks(posts, BLOCK), "posting_lists")
     needed = dealt.select(F.col("doc").alias("needed")).distinct()
     wanted = join_small(source, needed, F.col("doc") == F.col("needed")).where("needed IS NOT NULL").select("doc", "text")
     sets = written(wanted.mapInArrow(_sets, "doc bigint, items binary").dropDuplicates(["doc"]), "shingle_sets")
@@ -177,7 +181,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         items = [np.frombuffer(x, np.uint64) for x in rows["items"]]
         return pd.DataFrame(linked_members(rows["doc"].to_numpy(), items, percent), columns=["a", "b"], dtype="int64")
 
-    links = dealt.join(sets, "doc").groupBy("place", "value", "i", "j").applyInPandas(link, "a bigint, b bigint")
+    links = dealt.drop("n_shingles").join(sets, "doc").groupBy("place", "value", "i", "j").applyInPandas(link, "a bigint, b bigint")
     found = components(links)
     grouped = join_small(classes.select("same", "doc", "last"), found, F.col("doc") == F.col("node"))
     least = F.coalesce("component", "doc")

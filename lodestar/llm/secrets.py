@@ -30,6 +30,7 @@ WEAK = (3, 4, 5)
 #: How many characters may lie between the parts of one credential.
 REACH = 200
 BLOCK = 256
+SPAN_BYTES = 32
 
 
 def sum_before(values: Column, n: Column) -> Column:
@@ -165,7 +166,7 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", re
     linked = linked_parts(scanned, reach)
     same = F.col("doc").eqNullSafe(F.col("_doc")) & (F.col("tag") == F.col("_tag"))
     both = F.array_sort(F.array_distinct(F.concat("strong", F.coalesce("linked", F.slice("strong", 1, 0)))))
-    return join_small(scanned, linked, same).select("doc", "tag", "strong", both.alias("spans"))
+    return join_small(scanned, linked, same, SPAN_BYTES * F.size("linked")).select("doc", "tag", "strong", both.alias("spans"))
 
 
 def listed(spans: Column) -> Column:
@@ -181,16 +182,19 @@ def count_of(spans: Column, kind: str) -> Column:
 def redact_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", mark: str = "[SECRET]", reach: int = REACH) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark``; overlapping ones by one mark."""
     found = find_secrets(docs, doc_id, text, reach).where(F.size("spans") > 0)
-    found = written(found.select(F.col("doc").alias("_doc"), F.col("tag").alias("_tag"), F.col("spans").alias("_spans")).distinct(), "secret_spans")
-    same = F.col(doc_id).eqNullSafe(F.col("_doc")) & (F.xxhash64(text) == F.col("_tag"))
-    ends = F.transform("_spans", lambda s: s["end"])
+    found = written(found.select("doc", "tag", "spans").distinct(), "secret_spans")
+    # The row travels in one column, so that its names can't clash with others.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    same = F.col("id").eqNullSafe(F.col("doc")) & (F.xxhash64("text") == F.col("tag"))
+    ends = F.transform("spans", lambda s: s["end"])
 
     def piece(span: Column, i: Column) -> Column:
         done = F.coalesce(F.array_max(F.slice(ends, F.lit(1), i)), F.lit(0).cast("long"))
         fresh = (span["start"] > done) | (i == 0)
-        return F.when(fresh, F.concat(F.substring(F.col(text), done.cast("int") + 1, (span["start"] - done).cast("int")), F.lit(mark))).otherwise("")
+        return F.when(fresh, F.concat(F.substring(F.col("text"), done.cast("int") + 1, (span["start"] - done).cast("int")), F.lit(mark))).otherwise("")
 
-    rest = F.substring(F.col(text), F.array_max(ends).cast("int") + 1, F.length(text))
-    clean = F.concat(F.array_join(F.transform("_spans", piece), ""), rest)
-    joined = join_small(docs, found, same)
-    return joined.withColumn(text, F.when(F.col("_spans").isNotNull(), clean).otherwise(F.col(text))).select(*docs.columns)
+    rest = F.substring(F.col("text"), F.array_max(ends).cast("int") + 1, F.length("text"))
+    clean = F.concat(F.array_join(F.transform("spans", piece), ""), rest)
+    joined = join_small(rows, found, same, SPAN_BYTES * F.size("spans"))
+    redacted = F.when(F.col("spans").isNotNull(), clean).otherwise(F.col("text"))
+    return joined.select(*[(redacted if c == text else F.col("row")[c]).alias(c) for c in docs.columns])

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -18,24 +19,46 @@ BROADCAST_ROWS = 400_000
 BROADCAST_BYTES = 32 << 20
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+_MADE: list[str] = []
+
+
+def written(df: DataFrame, name: str, intermediate: bool = True) -> DataFrame:
     """Write ``df`` under the shared checkpoint folder and return it read back.
 
     Cuts the lineage: a lost executor costs a reread of files, not a new run
-    of everything before them.
+    of everything before them. An ``intermediate`` table goes where
+    ``intermediate_tables`` ends.
     """
     path = new_warehouse_root(df.sparkSession, name)
+    if intermediate:
+        _MADE.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def join_small(rows: DataFrame, side: DataFrame, condition, payload: str | None = None) -> DataFrame:
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete, at the end of the block, the intermediate tables that operators wrote in it.
+
+    Results read from them, so write what you want to keep before the block ends.
+    """
+    before = len(_MADE)
+    try:
+        yield
+    finally:
+        for path in _MADE[before:]:
+            place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+        del _MADE[before:]
+
+
+def join_small(rows: DataFrame, side: DataFrame, condition, payload: Column | None = None) -> DataFrame:
     """Left join that broadcasts ``side`` only when its measured size allows it.
 
     Beyond the bound the same join shuffles, where adaptive execution splits
-    skewed partitions. ``payload`` names the column of ``side`` that may be long.
+    skewed partitions. ``payload`` is the size in bytes of what may be long in a row of ``side``.
     """
-    size = F.sum(F.length(payload)) if payload else F.lit(0)
+    size = F.lit(0) if payload is None else F.sum(payload)
     n, held = side.agg(F.count(F.lit(1)), size).first()
     small = n <= BROADCAST_ROWS and (held or 0) <= BROADCAST_BYTES
     return rows.join(F.broadcast(side) if small else side, condition, "left")

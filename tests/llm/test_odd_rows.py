@@ -1,16 +1,21 @@
 """Odd rows and empty tables: nulls, repeated rows, clashing extra columns."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lodestar.llm import byte_bpe, host_rules, knn_join, line_dedup, near_dup, packing, passage_quality, pii, secrets, warc_zip
+from lodestar.llm import byte_bpe, host_rules, knn_join, line_dedup, near_dup, packing, passage_quality, pii, secrets, shared, warc_zip
+from tests.llm import plain
 
 # Extra columns are named like some that the operators make.
-DOCS = "doc_id long, text string, lang string, source string, n_chars long, score double, n_lines long, doc long, tag string"
+DOCS = (
+    "doc_id long, text string, lang string, source string, n_chars long, score double, n_lines long, doc long, tag string, "
+    "bitmap string, _doc long, _tag string, row string, spans string, id long"
+)
 LINE = "a line that many documents share, long enough to count"
 ROWS = [
     (1, None, None, None, None, None, None, None, None), (2, "", "en", "a", 0, 1.0, 1, 1, "x"),
@@ -18,6 +23,7 @@ ROWS = [
     (None, f"{LINE}\nno id", "en", "a", 9, 1.0, 1, 1, "x"), (4, "word " * 20_000, "en", None, 9, 1.0, 1, 1, "x"),
     *((n, f"{LINE}\nown text {n}", "en", "b", 9, 1.0, 1, 1, "x") for n in range(10, 16)),
 ]
+ROWS = [(*row, "b", 1, "t", "r", "s", 1) for row in ROWS]
 MODEL = passage_quality.fit_model([], [])
 OPERATORS = {
     "quality": lambda d: passage_quality.score_documents(d, MODEL, ["doc_id"]),
@@ -155,3 +161,70 @@ def test_stages_keep_the_columns(spark, small):
     docs = spark.createDataFrame(ROWS, DOCS)
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, small).schema.names == docs.schema.names
+
+
+def test_very_long_texts_are_scored_in_little_memory():
+    model = passage_quality.AttentionModel.new()
+    text = b"A line of plain words, 40 bytes of it.\n" * 600_000
+    tracemalloc.start()
+    score = model.score(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert 0 < score < 1 and peak < 100 << 20
+
+
+def test_parts_of_a_text_do_not_change_its_score(monkeypatch):
+    model = passage_quality.AttentionModel.new(3)
+    text = "".join(random.Random(4).choices("ab C1.,\n", k=30_000)).encode()
+    whole = model.score(text)
+    monkeypatch.setattr(passage_quality, "PASSAGES_AT_ONCE", 3)
+    assert abs(model.score(text) - whole) < 1e-6
+
+
+def test_long_near_copies_are_compared_in_bounded_blocks(spark, monkeypatch):
+    # The texts are made up for this test: copies of one long text, each with a word of its own.
+    words = [f"w{n}" for n in range(900)]
+    texts = {n: " ".join([*words[:n], f"own{n}", *words[n:]]) for n in range(60)} | {99: "quite another text of some words"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    monkeypatch.setattr(near_dup, "BLOCK", 9_000)
+    held, dealt = [], near_dup.in_blocks
+
+    def watched(posts, block):
+        out = dealt(posts, block)
+        held.append(out.groupBy("place", "value", "i", "j").agg(F.sum("n_shingles").alias("n")).agg(F.max("n")).first()[0])
+        return out
+
+    monkeypatch.setattr(near_dup, "in_blocks", watched)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_dup.near_duplicates(docs).collect()}
+    assert got == plain.near_groups(texts)
+    assert held[0] < 4 * 9_000 < 60 * 900
+
+
+def test_hosts_are_judged_by_shrunk_rates(spark):
+    # Hosts are made up for this test: (documents, failing ones).
+    hosts = {f"good{n}": (100, 4 + n) for n in range(8)} | {"bad": (40, 36), "small": (1, 1), "mixed": (50, 15)}
+    fine = " ".join(f"word{n}" for n in range(30))
+    rows = [(f"{host}{n}", "too short" if n < failed else fine, host) for host, (size, failed) in hosts.items() for n in range(size)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, source string")
+    # Method of moments by hand: what the rates spread beyond chance gives the prior's strength.
+    n, f = (sum(x[i] for x in hosts.values()) for i in (0, 1))
+    rate = f / n
+    noise = rate * (1 - rate)
+    between = sum(b * b / a for a, b in hosts.values()) - n * rate**2 - (len(hosts) - 1) * noise
+    strength = max(noise / (between / (n - sum(a * a for a, _ in hosts.values()) / n)) - 1, 1)
+    want = {host: (b + rate * strength) / (a + strength) for host, (a, b) in hosts.items()}
+    assert want["bad"] > 0.5 > max(x for host, x in want.items() if host != "bad")
+    got = host_rules.judge_documents(docs).collect()
+    assert sum(r.kept for r in got) == sum(a - b for host, (a, b) in hosts.items() if host != "bad")
+    verdicts = host_rules.host_verdicts(docs.withColumn("base_failed", F.col("text") == "too short"), "source", 0.5).collect()
+    assert {r.source: round(r.host_rate, 9) for r in verdicts} == {host: round(x, 9) for host, x in want.items()}
+
+
+def test_intermediate_tables_go(spark):
+    docs = spark.createDataFrame(ROWS, DOCS)
+    with shared.intermediate_tables(spark):
+        kept = shared.written(near_dup.near_duplicates(docs), "groups", intermediate=False)
+        inner = shared.written(docs, "inner")
+    assert kept.count() == len(ROWS)
+    with pytest.raises(Exception, match="(?i)exist|not found"):
+        inner.sparkSession.read.parquet(*[x.rpartition("/")[0] for x in inner.inputFiles()[:1]]).count()
