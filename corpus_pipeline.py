@@ -15,7 +15,7 @@ from lodestar.llm.near_dup import near_duplicates
 from lodestar.llm.packing import pack_documents
 from lodestar.llm.passage_quality import GOOD_SCORE, fit_on_labels, score_documents
 from lodestar.llm.secrets import redact_secrets
-from lodestar.llm.shared import join_small, written
+from lodestar.llm.shared import intermediate_tables, join_small, written
 
 
 def _bundled(docs: DataFrame) -> DataFrame:
@@ -70,5 +70,6 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the folder's documents, each written before the next begins."""
     docs = spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, tables_dir), name.replace(" ", "_"))
+        with intermediate_tables(spark):
+            docs = written(stage(spark, docs, tables_dir), name.replace(" ", "_"), intermediate=False)
     return docs
