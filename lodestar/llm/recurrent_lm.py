@@ -44,12 +44,15 @@ def laid_in_lanes(docs: list[np.ndarray], most: int = LANES) -> tuple[np.ndarray
     return lanes, places
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    """Log probabilities by row, in place."""
+def _softmax(x: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log probability of each row's target; all probabilities before division, and what to divide by."""
     # The limit keeps the sum finite; a trained model stays far below it.
     np.minimum(x, 80, out=x)
-    x -= np.log(np.exp(x) @ np.ones((x.shape[1], 1), np.float32))
-    return x
+    logs = x[np.arange(len(x)), targets]
+    np.exp(x, out=x)
+    total = x @ np.ones((x.shape[1], 1), np.float32)
+    logs -= np.log(total[:, 0])
+    return logs, x, total
 
 
 @dataclass
@@ -121,25 +124,27 @@ class RecurrentModel:
         kind, word = np.divmod(targets, CLASS_WORDS)
         order = np.argsort(kind.astype(np.int16), kind="stable")
         rows, kind, word = states[order], kind[order], word[order]
-        by_class = _log_softmax(rows @ w["classes"] + w["class_bias"])
+        scores = rows @ w["classes"]
+        scores += w["class_bias"]
+        got, by_class, total = _softmax(scores, kind)
         every = np.arange(len(rows))
-        got = by_class[every, kind]
         ends = np.searchsorted(kind, np.arange(CLASSES + 1))
         back = None
         if found is not None:
-            np.exp(by_class, out=by_class)
+            by_class /= total
             by_class[every, kind] -= 1
             found["classes"], found["class_bias"] = rows.T @ by_class, by_class.sum(0)
             found["words"], found["word_bias"] = np.zeros_like(w["words"]), np.zeros_like(w["word_bias"])
             back = by_class @ w["classes"].T
         for c in np.flatnonzero(np.diff(ends)):
             part = slice(ends[c], ends[c + 1])
-            by_word = _log_softmax(rows[part] @ w["words"][c] + w["word_bias"][c])
-            mine = every[: len(by_word)]
-            got[part] += by_word[mine, word[part]]
+            scores = rows[part] @ w["words"][c]
+            scores += w["word_bias"][c]
+            logs, by_word, total = _softmax(scores, word[part])
+            got[part] += logs
             if found is not None:
-                np.exp(by_word, out=by_word)
-                by_word[mine, word[part]] -= 1
+                by_word /= total
+                by_word[every[: len(by_word)], word[part]] -= 1
                 found["words"][c], found["word_bias"][c] = rows[part].T @ by_word, by_word.sum(0)
                 back[part] += by_word @ w["words"][c].T
         logs = np.empty_like(got)
