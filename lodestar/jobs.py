@@ -29,6 +29,7 @@ from lodestar.plans.publish import publish_merge
 from lodestar.plans.replay import RunFailed, preview, replay, run_once
 from lodestar.plans.replay import stage_append as append_batch
 from lodestar.sources.csv_landing import files_as_feed, lowercase_header, parse_csv_files
+from lodestar.sources.dated_landing import rows_after, store_by_date
 from lodestar.sources.tables import max_value, read_table
 from lodestar.sources.warehouse import Warehouse, new_warehouse_root
 from lodestar.spec import EXOPLANETS, RUN_LOG_SCHEMA
@@ -231,11 +232,9 @@ def batch_metrics(spark: SparkSession, d: str) -> DataFrame:
 
 def incremental_scan(spark: SparkSession, d: str) -> DataFrame:
     """Feed rows dated strictly after the dimension's high watermark (all if none)."""
-    feed = _feed(spark, d)
-    wm = _watermark(_dim(spark, d))
-    if wm is None:
-        return feed
-    return feed.where(parse_date(SPEC.watermark) > F.lit(wm).cast("date"))
+    landing = f"{new_warehouse_root(spark, 'incremental_scan')}/landing"
+    store_by_date(_feed(spark, d), landing)
+    return rows_after(spark, landing, _watermark(_dim(spark, d)))
 
 
 def surrogate_keys(spark: SparkSession, d: str) -> DataFrame:

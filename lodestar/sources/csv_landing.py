@@ -1,22 +1,28 @@
 """Landed CSV extracts: header-by-name parsing of raw file text.
 
-A landed file is one row (its whole text). Lines split at LF or CRLF; empty
-and white-space-only lines are skipped; the first remaining line is the
-header, matched to the entity's columns ignoring case and edge white space in
-any order. Fields are comma separated, optionally double-quoted with doubled
-quotes inside. A field that is empty or equals a missing-value token, quoted
-or not, is null; any other field keeps its text, spaces included.
-
-Parsing is column expressions over each file's lines, so files parse in
-parallel across tasks and no row goes through Python.
+A record ends at LF or CRLF outside quotes; empty and white-space-only lines are
+skipped; the first record is the header, matched to the entity's columns ignoring
+case and edge white space in any order. Fields are comma separated, optionally
+double-quoted with doubled quotes and line breaks inside. A field that is empty or
+equals a missing-value token, quoted or not, is null; any other field keeps its
+text, spaces included.
+
+Small files come as one row each (``parse_csv_files``) and parse in parallel, as column
+expressions. A file of any size can be read by many tasks (``read_csv_records``).
 """
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.functions.text import is_null_token, strip_ws
+from lodestar.sources.warehouse import new_warehouse_root
 from lodestar.spec import EXOPLANETS, EntitySpec
 
 # One field with its leading comma (a comma is prepended to every line, so no
@@ -24,10 +30,13 @@ from lodestar.spec import EXOPLANETS, EntitySpec
 # of non-comma characters. Possessive repeats take no stack, however long a field is.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _FIELD = rf',({_QUOTED}|[^,]*+)'
+# One record: fields up to a line end. A quote counts only where it opens a whole field.
+_WHOLE = rf'(?:{_QUOTED}(?=[,\r\n]|\z)|(?:[^,\r\n]|\r(?!\n))*+)'
+_RECORD = rf'{_WHOLE}(?:,{_WHOLE})*+'
 
 
-def _lines(content: Column) -> Column:
-    return F.filter(F.split(content, "\r?\n"), lambda line: strip_ws(line) != "")
+def _records(content: Column) -> Column:
+    return F.filter(F.regexp_extract_all(content, F.lit(_RECORD), F.lit(0)), lambda record: strip_ws(record) != "")
 
 
 def split_fields(line: Column) -> Column:
@@ -42,33 +51,127 @@ def unquote(field: Column) -> Column:
     return F.when(quoted, inner).otherwise(field)
 
 
-def header_columns(content: Column) -> Column:
-    """Header field names, lower-cased and stripped; empty when there is no header."""
-    header = F.try_element_at(_lines(content), F.lit(1))
+def header_columns(header: Column) -> Column:
+    """The field names of a header record, lower-cased and stripped; empty when there is none."""
     names = F.transform(split_fields(header), lambda f: F.lower(strip_ws(unquote(strip_ws(f)))))
     return F.when(header.isNull(), F.array().cast("array<string>")).otherwise(names)
 
 
+def named_fields(record: Column, header: Column, spec: EntitySpec) -> list[Column]:
+    """The entity's columns of one record, found by their place in the header."""
+    fields = split_fields(record)
+    out = []
+    for name in spec.business:
+        pos = F.array_position(header, F.lit(name)).cast("int")
+        value = unquote(F.when(pos > 0, F.try_element_at(fields, pos)))
+        out.append(F.when((value == "") | is_null_token(value), F.lit(None)).otherwise(value).alias(name))
+    return out
+
+
 def lowercase_header(files: DataFrame, id_col: str = "file_id") -> DataFrame:
     """One row per file: its header's column names in lower case, in file order."""
-    return files.select(id_col, header_columns(F.col("content")).alias("columns"))
+    return files.select(id_col, header_columns(F.try_element_at(_records(F.col("content")), F.lit(1))).alias("columns"))
 
 
 def parse_csv_files(files: DataFrame, spec: EntitySpec = EXOPLANETS, id_col: str = "file_id") -> DataFrame:
     """One row per data line: id, 1-based ``line_no`` and the columns as text."""
-    # Header and lines are worked out once for each file, below the explode.
-    split = files.select(F.col(id_col), header_columns(F.col("content")).alias("_header"), _lines(F.col("content")).alias("_lines"))
-    data = F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0)))
-    exploded = split.select(F.col(id_col), "_header", F.posexplode(data).alias("_pos", "_line"))
-    fields = split_fields(F.col("_line"))
-    out = []
-    for name in spec.business:
-        pos = F.array_position(F.col("_header"), F.lit(name)).cast("int")
-        raw = F.when(pos > 0, F.try_element_at(fields, pos))
-        value = unquote(raw)
-        out.append(F.when((value == "") | is_null_token(value), F.lit(None)).otherwise(value).alias(name))
+    # Records and header are worked out once for each file, below the explode.
+    split = files.select(F.col(id_col), _records(F.col("content")).alias("_records"))
+    headed = split.select(id_col, "_records", header_columns(F.try_element_at("_records", F.lit(1))).alias("_header"))
+    data = F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0)))
+    exploded = headed.select(F.col(id_col), "_header", F.posexplode(data).alias("_pos", "_record"))
     return exploded.select(
-        F.col(id_col), (F.col("_pos") + 1).cast("int").alias("line_no"), *out
+        F.col(id_col), (F.col("_pos") + 1).cast("int").alias("line_no"), *named_fields(F.col("_record"), F.col("_header"), spec)
+    )
+
+
+# What is known of a block of a file without the blocks before it: whether it turns quoted text
+# into unquoted and back, and how many records start in it if it begins outside quotes or inside.
+_SUMMARY = "file string, block long, turns int, outside long, inside long"
+_PIECES = "file string, record_no long, whole boolean, block long, line long, text string"
+
+
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple[str, int], slice]]:
+    """The rows of each file block in a batch, in order."""
+    files, blocks = batch.column("file").to_pylist(), batch.column("block").to_pylist()
+    at = 0
+    for key, rows in itertools.groupby(zip(files, blocks, strict=True)):
+        size = sum(1 for _ in rows)
+        yield key, slice(at, at + size)
+        at += size
+
+
+def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    found: dict[tuple[str, int], list[int]] = {}
+    for batch in batches:
+        quotes, blank = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("quotes", "blank"))
+        for key, rows in _runs(batch):
+            state = found.setdefault(key, [0, 0, 0])
+            before = (state[0] + np.cumsum(quotes[rows]) - quotes[rows]) % 2
+            for side in (0, 1):
+                state[1 + side] += int(((before == side) & ~blank[rows]).sum())
+            state[0] = int(state[0] + quotes[rows].sum()) % 2
+    columns = list(zip(*((*key, *state) for key, state in found.items()), strict=True)) or [()] * 5
+    kinds = (pa.string(), pa.int64(), pa.int32(), pa.int64(), pa.int64())
+    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["file", "block", "turns", "outside", "inside"])
+
+
+def _pieces(entries: dict[tuple[str, int], tuple[int, int]]):
+    """Each line with the number of its record, given how every block begins."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        states: dict[tuple[str, int], list[int]] = {}
+        for batch in batches:
+            quotes, blank = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("quotes", "blank"))
+            numbers, lines, inside = (np.zeros(batch.num_rows, np.int64) for _ in range(3))
+            for key, rows in _runs(batch):
+                side, started, line = states.setdefault(key, [*entries[key], 0])
+                inside[rows] = (side + np.cumsum(quotes[rows]) - quotes[rows]) % 2
+                numbers[rows] = started + np.cumsum((inside[rows] == 0) & ~blank[rows]) - 1
+                lines[rows] = line + np.arange(rows.stop - rows.start)
+                states[key] = [int(side + quotes[rows].sum()) % 2, int(numbers[rows][-1]) + 1, line + rows.stop - rows.start]
+            whole = (inside == 0) & (quotes % 2 == 0)
+            made = [batch.column("file"), pa.array(numbers), pa.array(whole), batch.column("block"), pa.array(lines), batch.column("text")]
+            made = pa.RecordBatch.from_arrays(made, ["file", "record_no", "whole", "block", "line", "text"])
+            # Blank lines between records belong to none.
+            yield made.filter(pa.array((inside == 1) | ~blank))
+
+    return run
+
+
+def read_csv_records(spark: SparkSession, path: str, spec: EntitySpec = EXOPLANETS) -> DataFrame:
+    """The data records of the CSV files under ``path``, each file read by as many tasks as it has blocks.
+
+    Returns ``file_name``, ``record_no`` (from 1 in each file) and the columns as text. A line break
+    inside quotes belongs to its field, wherever the file is split: a first pass counts the quotes of
+    every block, which tells whether the next one begins inside a quoted field. So quotes must be
+    doubled inside quoted fields and stand nowhere else; read a file with stray quotes whole, by
+    ``parse_csv_files``. The records are stored once under the shared checkpoint folder.
+    """
+    text = F.col("value")
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        (F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))).cast("long").alias("quotes"),
+        (strip_ws(text) == "").alias("blank"), text.alias("text"),
+    )
+    entries, file, side, started = {}, None, 0, 0
+    # One row for each block, some hundred bytes for a hundred megabytes.
+    for r in lines.drop("text").mapInArrow(_summaries, _SUMMARY).orderBy("file", "block").collect():
+        if r["file"] != file:
+            file, side, started = r["file"], 0, 0
+        entries[r["file"], r["block"]] = side, started
+        started += r["inside"] if side else r["outside"]
+        side = (side + r["turns"]) % 2
+    stored = f"{new_warehouse_root(spark, 'csv_records')}/pieces"
+    lines.mapInArrow(_pieces(entries), _PIECES).write.parquet(stored)
+    pieces = spark.read.schema(_PIECES).parquet(stored)
+    joined = pieces.where("NOT whole").groupBy("file", "record_no").agg(F.sort_array(F.collect_list(F.struct("block", "line", "text"))).alias("parts"))
+    broken = joined.select("file", "record_no", F.array_join(F.transform("parts", lambda p: p["text"]), "\n").alias("text"))
+    records = pieces.where("whole").select("file", "record_no", "text").unionByName(broken)
+    records = records.withColumn("text", F.regexp_replace("text", r"\r\z", ""))
+    headers = records.where("record_no = 0").select("file", header_columns(F.col("text")).alias("header"))
+    return records.where("record_no > 0").join(headers, "file").select(
+        F.col("file").alias("file_name"), "record_no", *named_fields(F.col("text"), F.col("header"), spec)
     )
 
 
