@@ -94,27 +94,31 @@ class RecurrentModel:
         return np.concatenate([x.reshape(-1) for x in self.weights.values()])
 
     def states(self, before: np.ndarray, state: np.ndarray) -> tuple:
-        """States before and after each step, and the gates, given the words before and the first state."""
+        """States before and after each step, and the gates, given the words before and the first state.
+
+        Lanes come last in all of them, so that every gate is one block of memory.
+        """
         w = self.weights
-        made = np.empty((*before.shape, STATE), np.float32)
+        gates = np.ascontiguousarray(w["input"][before].transpose(0, 2, 1))
+        made = np.empty((len(before), STATE, before.shape[1]), np.float32)
         entered, pull = np.empty_like(made), np.empty_like(made)
-        gates = w["input"][before]
-        going = (before != END).astype(np.float32)[:, :, None]
+        going = (before != END).astype(np.float32)[:, None, :]
+        carry = np.ascontiguousarray(w["carry"].T)
         for t in range(len(before)):
             # A document's first step starts from nothing.
             old, gate = np.multiply(made[t - 1] if t else state, going[t], out=entered[t]), gates[t]
-            carried = old @ w["carry"]
-            pull[t] = carried[:, 2 * STATE :]
-            both = gate[:, : 2 * STATE]
-            both += carried[:, : 2 * STATE]
+            carried = carry @ old
+            pull[t] = carried[2 * STATE :]
+            both = gate[: 2 * STATE]
+            both += carried[: 2 * STATE]
             np.tanh(both, out=both)
             both += 1
             both *= 0.5
-            new = gate[:, 2 * STATE :]
-            new += both[:, STATE:] * pull[t]
+            new = gate[2 * STATE :]
+            new += both[STATE:] * pull[t]
             np.tanh(new, out=new)
             np.subtract(old, new, out=made[t])
-            made[t] *= both[:, :STATE]
+            made[t] *= both[:STATE]
             made[t] += new
         return made, entered, gates, pull, going
 
@@ -161,32 +165,33 @@ class RecurrentModel:
         made, entered, gates, pull, going = self.states(before, state)
         found: dict[str, np.ndarray] = {}
         valid = after >= 0
-        d_states = np.zeros(pull.shape, np.float32)
-        d_states[valid] = self.outputs(made[valid], after[valid], found)[1]
-        keep, reset, new = gates[..., :STATE], gates[..., STATE : 2 * STATE], gates[..., 2 * STATE :]
+        d_states = np.zeros((*before.shape, STATE), np.float32)
+        d_states[valid] = self.outputs(made.transpose(0, 2, 1)[valid], after[valid], found)[1]
+        d_states = np.ascontiguousarray(d_states.transpose(0, 2, 1))
+        keep, reset, new = gates[:, :STATE], gates[:, STATE : 2 * STATE], gates[:, 2 * STATE :]
         # What each gate's own slope contributes does not depend on later steps.
         d_new, d_keep, d_reset = 1 - keep, entered - new, 1 - reset
         for slope, factors in ((d_keep, (keep, d_new, 2)), (d_new, (1 - new * new,)), (d_reset, (reset, pull, 2))):
             for x in factors:
                 slope *= x
         d_gates, d_carried = np.empty_like(gates), np.empty_like(gates)
-        back, turned = np.zeros_like(state), np.ascontiguousarray(w["carry"].T)
+        back = np.zeros_like(state)
         for t in range(len(before) - 1, -1, -1):
             back += d_states[t]
             step, carried = d_gates[t], d_carried[t]
-            np.multiply(back, d_keep[t], out=step[:, :STATE])
-            np.multiply(back, d_new[t], out=step[:, 2 * STATE :])
-            np.multiply(step[:, 2 * STATE :], d_reset[t], out=step[:, STATE : 2 * STATE])
-            carried[:, : 2 * STATE] = step[:, : 2 * STATE]
-            np.multiply(step[:, 2 * STATE :], reset[t], out=carried[:, 2 * STATE :])
+            np.multiply(back, d_keep[t], out=step[:STATE])
+            np.multiply(back, d_new[t], out=step[2 * STATE :])
+            np.multiply(step[2 * STATE :], d_reset[t], out=step[STATE : 2 * STATE])
+            carried[: 2 * STATE] = step[: 2 * STATE]
+            np.multiply(step[2 * STATE :], reset[t], out=carried[2 * STATE :])
             back *= keep[t]
-            back += carried @ turned
+            back += w["carry"] @ carried
             back *= going[t]
-        found["carry"] = entered.reshape(-1, STATE).T @ d_carried.reshape(-1, 3 * STATE)
+        found["carry"] = np.tensordot(entered, d_carried, ([0, 2], [0, 2]))
         order = np.argsort(before.reshape(-1).astype(np.int16), kind="stable")
         words, starts = np.unique(before.reshape(-1)[order], return_index=True)
         found["input"] = np.zeros_like(w["input"])
-        found["input"][words] = np.add.reduceat(d_gates.reshape(-1, 3 * STATE)[order], starts, axis=0)
+        found["input"][words] = np.add.reduceat(d_gates.transpose(0, 2, 1).reshape(-1, 3 * STATE)[order], starts, axis=0)
         return found, made[-1]
 
     def no_memory(self) -> dict[str, np.ndarray]:
@@ -216,7 +221,7 @@ class RecurrentModel:
         for before, after, state in windows(lanes):
             made = self.states(before, state)[0]
             valid = after >= 0
-            logs[at : at + len(after)][valid] = self.outputs(made[valid], after[valid])[0]
+            logs[at : at + len(after)][valid] = self.outputs(made.transpose(0, 2, 1)[valid], after[valid])[0]
             state[:] = made[-1]
             at += len(after)
         return [float(logs[at : at + len(doc), lane].sum(dtype=float)) for (lane, at), doc in zip(places, docs, strict=True)]
@@ -224,7 +229,7 @@ class RecurrentModel:
 
 def windows(lanes: np.ndarray):
     """Each window's words before and after every step, with the state that it shares with the next."""
-    state = np.zeros((lanes.shape[1], STATE), np.float32)
+    state = np.zeros((STATE, lanes.shape[1]), np.float32)
     before = np.vstack([np.full((1, lanes.shape[1]), END, np.int32), np.maximum(lanes[:-1], OTHER)])
     for at in range(0, len(lanes), WINDOW):
         yield before[at : at + WINDOW], lanes[at : at + WINDOW], state

@@ -37,7 +37,7 @@ FREQUENT_WORDS = 200_000
 #: Words counted in one task before their counts are passed on.
 COUNTED_AT_ONCE = 500_000
 #: Tokens laid out side by side, and what one more document adds.
-TOKENS_AT_ONCE = 2_000_000
+TOKENS_AT_ONCE = 4_000_000
 #: Bytes of a text that are split into words at once.
 TEXT_PART = 1 << 20
 ROUNDS = 3

@@ -65,7 +65,7 @@ def test_model_gradients_match_differences():
 
     def loss():
         valid = after >= 0
-        return -model.outputs(model.states(before, state)[0][valid], after[valid])[0].astype(float).sum()
+        return -model.outputs(model.states(before, state)[0].transpose(0, 2, 1)[valid], after[valid])[0].astype(float).sum()
 
     for name, slope in model.gradients(before, after, state)[0].items():
         at = np.unravel_index(np.abs(slope).argmax(), slope.shape)
