@@ -648,3 +648,10 @@ def new_discoveries_by_month(spark: SparkSession, d: str) -> DataFrame:
     extracts = _extracts(spark, d)
     batches = C.clean_batches(_feed(spark, d), extracts).rows
     return N.new_discoveries_by_month(batches, extracts, _dim(spark, d))
+
+
+def backfill_plan(spark: SparkSession, d: str) -> DataFrame:
+    """The publication days that no complete extract covers, as windows to request again."""
+    extracts = _extracts(spark, d)
+    truncated = landing_completeness(spark, d).where("verdict = 'truncated'")
+    return N.backfill_plan(extracts, truncated, C.clean_batches(_feed(spark, d), extracts).rows)

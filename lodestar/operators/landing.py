@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.operators.clean import keep_last
@@ -57,3 +57,35 @@ def new_discoveries_by_month(
         F.count_if(F.col("published").isNull()).alias("undated"),
         F.avg(F.date_diff(landed, "published")).alias("avg_delay_days"),
     )
+
+
+def backfill_plan(extracts: DataFrame, truncated: DataFrame, batches: DataFrame, spec: EntitySpec = EXOPLANETS) -> DataFrame:
+    """Runs of publication days that no complete extract covers, to request again.
+
+    An extract covers the days after its cutoff, or all days, up to the one it landed on; one whose
+    file is in ``truncated`` covers nothing. Days are looked at from the first landing to the last.
+    ``request_cutoff`` is the day before the first, as a request returns later dates only, and
+    ``landed_planets`` counts the names that ``batches`` hold for these days all the same.
+    """
+    landed = F.to_date("landed_at")
+    whole = extracts.join(truncated.select("file_name"), "file_name", "left_anti")
+    ends = extracts.agg(F.min(landed).alias("first"), F.max(landed).alias("last"))
+    opens = F.greatest(F.coalesce(F.date_add("requested_cutoff", 1), F.col("first")), F.col("first"))
+    # One row of limits, so that the join adds nothing.
+    spans = whole.join(F.broadcast(ends)).select(opens.alias("opens"), F.date_add(landed, 1).alias("closes")).where("opens < closes")
+    changes = spans.select(F.explode(F.array(
+        F.struct(F.col("opens").alias("day"), F.lit(1).alias("by")), F.struct(F.col("closes").alias("day"), F.lit(-1).alias("by"))
+    )).alias("c")).groupBy("c.day").agg(F.sum("c.by").alias("by"))
+    # The windows below run over calendar days, however many extracts there are.
+    days = ends.where("first IS NOT NULL").select(F.explode(F.sequence("first", "last")).alias("day"))
+    in_order = Window.orderBy("day")
+    covers = F.sum(F.coalesce("by", F.lit(0))).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    open_days = days.join(changes, "day", "left").withColumn("covers", covers).where("covers = 0")
+    runs = open_days.select("day", F.date_sub("day", F.row_number().over(in_order)).alias("run"))
+    names = batches.select(F.col(spec.watermark).alias("day"), spec.key).distinct()
+    landed_names = runs.join(names, "day").groupBy("run").agg(F.countDistinct(spec.key).alias("landed_planets"))
+    windows = runs.groupBy("run").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("*").alias("days"))
+    return windows.join(landed_names, "run", "left").select(
+        "first_day", "last_day", "days", F.date_sub("first_day", 1).alias("request_cutoff"),
+        F.coalesce("landed_planets", F.lit(0)).cast("long").alias("landed_planets"),
+    )

@@ -8,6 +8,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from lodestar import jobs
+from lodestar.operators import landing
 from lodestar.sources.csv_landing import parse_csv_files, read_csv_records
 from lodestar.sources.dated_landing import rows_after, store_by_date
 from lodestar.sources.tables import read_table
@@ -72,3 +74,35 @@ def test_a_watermark_skips_files(spark, small):
     assert "GreaterThan(parsed_date,2025-06-01)" in plan
     assert newer.schema == feed.schema and rows_after(spark, path, None).count() == feed.count()
     assert 0 < newer.count() < newer.agg(F.lit(feed.count())).first()[0]
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_backfill_plan(spark, request, which):
+    folder = request.getfixturevalue(which)
+    truncated = {r.file_name for r in jobs.landing_completeness(spark, folder).collect() if r.verdict == "truncated"}
+    extracts = read_table(spark, folder, "feed_extracts").collect()
+    covered, landed = set(), sorted(r.landed_at.date() for r in extracts)
+    days = [landed[0] + dt.timedelta(days=n) for n in range((landed[-1] - landed[0]).days + 1)]
+    for r in extracts:
+        if r.file_name not in truncated:
+            covered |= {x for x in days if x <= r.landed_at.date() and (r.requested_cutoff is None or x > r.requested_cutoff)}
+    names = {(r.disc_pubdate, r.pl_name) for r in jobs.clean_batch(spark, folder).collect()}
+    want, run = [], []
+    for day in [*days, None]:
+        if day is not None and day not in covered:
+            run.append(day)
+        elif run:
+            planets = {name for at, name in names if at in set(run)}
+            want.append((run[0], run[-1], len(run), run[0] - dt.timedelta(days=1), len(planets)))
+            run = []
+    assert sorted(map(tuple, jobs.backfill_plan(spark, folder).collect())) == want
+
+
+def test_backfill_windows_of_made_up_landings(spark):
+    at = dt.datetime(2025, 1, 1, 3)
+    rows = [(1, at, "a", None), (2, at + dt.timedelta(days=9), "b", dt.date(2025, 1, 6)), (3, at + dt.timedelta(days=12), "c", dt.date(2025, 1, 10))]
+    extracts = spark.createDataFrame(rows, "extract_id long, landed_at timestamp_ntz, file_name string, requested_cutoff date")
+    batches = spark.createDataFrame([("P", dt.date(2025, 1, 3)), ("P", dt.date(2025, 1, 4)), ("Q", None)], "pl_name string, disc_pubdate date")
+    plan = landing.backfill_plan(extracts, spark.createDataFrame([("c",)], "file_name string"), batches)
+    day = [dt.date(2025, 1, n) for n in range(1, 14)]
+    assert sorted(map(tuple, plan.collect())) == [(day[1], day[5], 5, day[0], 1), (day[10], day[12], 3, day[9], 0)]
