@@ -226,6 +226,8 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
             rows, held = [], 0
             for path, at, size in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if path != opened:
+                    if file is not None:
+                        file.close()
                     files, inner = store(path)
                     opened, file = path, files.open_input_file(inner)
                 file.seek(at)
@@ -236,6 +238,8 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                     yield arrow_batch(rows, PAGES)
                     rows, held = [], 0
             yield arrow_batch(rows, PAGES)
+        if file is not None:
+            file.close()
 
     # Records are dealt out in runs, so each task reads neighbouring ranges. The number of tasks
     # is given: by the few bytes of a place, adaptive execution would read all records in one.
