@@ -188,11 +188,12 @@ def files_as_feed(files: DataFrame, spec: EntitySpec = EXOPLANETS) -> tuple[Data
     """Treat each landed file as one extract: (feed rows, extract list).
 
     ``files`` has ``file_id``, ``landed_at`` and ``content``. Row ids are
-    derived from the file id and line number, so they are stable on re-read.
+    derived from the file id and line number, so they are stable on re-read;
+    as decimals they have room for every file id.
     """
     rows = parse_csv_files(files, spec)
     feed = rows.select(
-        (F.col("file_id") * F.lit(1 << 32) + F.col("line_no")).alias("row_id"),
+        (F.col("file_id").cast("decimal(20,0)") * F.lit(1 << 32) + F.col("line_no")).alias("row_id"),
         F.col("file_id").alias("extract_id"),
         "line_no",
         *spec.business,

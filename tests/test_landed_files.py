@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lodestar import jobs
 from lodestar.operators import landing
-from lodestar.sources.csv_landing import parse_csv_files, read_csv_records
+from lodestar.sources.csv_landing import files_as_feed, parse_csv_files, read_csv_records
 from lodestar.sources.dated_landing import rows_after, store_by_date
 from lodestar.sources.tables import read_table
 from lodestar.sources.warehouse import new_warehouse_root
@@ -65,6 +65,15 @@ def test_line_breaks_in_small_files(spark):
     assert [(r["line_no"], r["pl_name"], r["hostname"]) for r in got if r["file_id"] == 2] == [(1, '5" wide', "a"), (2, "b\r\nc", "d"), (3, None, "e")]
 
 
+def test_file_ids_of_any_size(spark):
+    ids = [7, 1 << 31, (1 << 63) - 1]
+    files = spark.createDataFrame([(i, dt.datetime(2025, 1, 1), "pl_name\na b\nc d\n") for i in ids], "file_id long, landed_at timestamp_ntz, content string")
+    feed, _ = files_as_feed(files)
+    rows = feed.orderBy("row_id").collect()
+    assert [(r.extract_id, r.line_no, r.pl_name) for r in rows] == [(i, n, name) for i in ids for n, name in ((1, "a b"), (2, "c d"))]
+    assert len({r.row_id for r in rows}) == 6
+
+
 def test_a_watermark_skips_files(spark, small):
     feed = read_table(spark, small, "planet_feed")
     path = f"{new_warehouse_root(spark, 'dated')}/landing"
