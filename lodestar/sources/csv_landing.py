@@ -46,7 +46,7 @@ def split_fields(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """Remove surrounding double quotes and undouble inner ones."""
-    quoted = field.rlike(f"^{_QUOTED}$")
+    quoted = field.startswith('"') & field.rlike(f"^{_QUOTED}$")
     inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(quoted, inner).otherwise(field)
 
@@ -57,15 +57,18 @@ def header_columns(header: Column) -> Column:
     return F.when(header.isNull(), F.array().cast("array<string>")).otherwise(names)
 
 
-def named_fields(record: Column, header: Column, spec: EntitySpec) -> list[Column]:
-    """The entity's columns of one record, found by their place in the header."""
-    fields = split_fields(record)
-    out = []
-    for name in spec.business:
-        pos = F.array_position(header, F.lit(name)).cast("int")
-        value = unquote(F.when(pos > 0, F.try_element_at(fields, pos)))
-        out.append(F.when((value == "") | is_null_token(value), F.lit(None)).otherwise(value).alias(name))
-    return out
+def with_named_fields(rows: DataFrame, record: str, header: str, spec: EntitySpec) -> DataFrame:
+    """The entity's columns of each record, found by their place in the header, instead of both.
+
+    Splitting, unquoting and nulling are separate projections, so that each is worked out once.
+    """
+    others = [c for c in rows.columns if c not in (record, header)]
+    split = rows.select(*others, header, split_fields(F.col(record)).alias("_fields"))
+    places = {name: F.array_position(header, F.lit(name)).cast("int") for name in spec.business}
+    raw = split.select(*others, *[F.when(at > 0, F.try_element_at("_fields", at)).alias(name) for name, at in places.items()])
+    plain = raw.select(*others, *[unquote(F.col(name)).alias(name) for name in spec.business])
+    given = {name: (F.col(name) != "") & ~is_null_token(name) for name in spec.business}
+    return plain.select(*others, *[F.when(there, F.col(name)).alias(name) for name, there in given.items()])
 
 
 def lowercase_header(files: DataFrame, id_col: str = "file_id") -> DataFrame:
@@ -80,9 +83,8 @@ def parse_csv_files(files: DataFrame, spec: EntitySpec = EXOPLANETS, id_col: str
     headed = split.select(id_col, "_records", header_columns(F.try_element_at("_records", F.lit(1))).alias("_header"))
     data = F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0)))
     exploded = headed.select(F.col(id_col), "_header", F.posexplode(data).alias("_pos", "_record"))
-    return exploded.select(
-        F.col(id_col), (F.col("_pos") + 1).cast("int").alias("line_no"), *named_fields(F.col("_record"), F.col("_header"), spec)
-    )
+    numbered = exploded.select(id_col, (F.col("_pos") + 1).cast("int").alias("line_no"), "_record", "_header")
+    return with_named_fields(numbered, "_record", "_header", spec)
 
 
 # What is known of a block of a file without the blocks before it: whether it turns quoted text
@@ -93,12 +95,12 @@ _PIECES = "file string, record_no long, whole boolean, block long, line long, te
 
 def _runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple[str, int], slice]]:
     """The rows of each file block in a batch, in order."""
-    files, blocks = batch.column("file").to_pylist(), batch.column("block").to_pylist()
-    at = 0
-    for key, rows in itertools.groupby(zip(files, blocks, strict=True)):
-        size = sum(1 for _ in rows)
-        yield key, slice(at, at + size)
-        at += size
+    columns = [batch.column(c) for c in ("file", "block")]
+    changes = [np.diff(c.dictionary_encode().indices.to_numpy()) != 0 for c in columns] if batch.num_rows else [[]]
+    bounds = [0, *(np.flatnonzero(np.any(changes, axis=0)) + 1).tolist(), batch.num_rows]
+    for at, end in itertools.pairwise(bounds):
+        if at < end:
+            yield tuple(c[at].as_py() for c in columns), slice(at, end)
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +158,7 @@ def read_csv_records(spark: SparkSession, path: str, spec: EntitySpec = EXOPLANE
     )
     entries, file, side, started = {}, None, 0, 0
     # One row for each block, some hundred bytes for a hundred megabytes.
-    for r in lines.drop("text").mapInArrow(_summaries, _SUMMARY).orderBy("file", "block").collect():
+    for r in sorted(lines.drop("text").mapInArrow(_summaries, _SUMMARY).collect()):
         if r["file"] != file:
             file, side, started = r["file"], 0, 0
         entries[r["file"], r["block"]] = side, started
@@ -170,9 +172,8 @@ def read_csv_records(spark: SparkSession, path: str, spec: EntitySpec = EXOPLANE
     records = pieces.where("whole").select("file", "record_no", "text").unionByName(broken)
     records = records.withColumn("text", F.regexp_replace("text", r"\r\z", ""))
     headers = records.where("record_no = 0").select("file", header_columns(F.col("text")).alias("header"))
-    return records.where("record_no > 0").join(headers, "file").select(
-        F.col("file").alias("file_name"), "record_no", *named_fields(F.col("text"), F.col("header"), spec)
-    )
+    rows = records.where("record_no > 0").join(F.broadcast(headers), "file")
+    return with_named_fields(rows.withColumnRenamed("file", "file_name"), "text", "header", spec)
 
 
 def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
