@@ -215,8 +215,8 @@ def enforce_constraints(spark: SparkSession, d: str) -> DataFrame:
 
     Batches that break no rule are then written; the others are refused whole.
     """
-    rows = C.clean_batches(_feed(spark, d), _extracts(spark, d)).rows
     wh = Warehouse(spark, new_warehouse_root(spark, "constraints"), SPEC)
+    rows = wh.record("cleaned", C.clean_batches(_feed(spark, d), _extracts(spark, d)).rows)
     violations = wh.record("violations", P.enforce_constraints(rows))
     try:
         P.write_if_valid(rows, violations, f"{wh.outputs_path}/batches")

@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
 
+#: Rows of a raw input that one task types, sorts and hashes.
+ROWS_PER_TASK = 250_000
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin an input that plans to fewer tasks than the cluster has cores.
+    """Deal out an input that plans to fewer tasks than its rows or the cluster's cores call for.
 
-    A landing of many files already scans in many tasks and is left alone; a
-    single unsplittable file would otherwise be typed and hashed by one task.
+    So a task holds as many rows of a large input as of a small one, however few files
+    it came in. Rows are dealt by their hash, which takes no sorting and is the same when
+    a task is repeated. A landing of many small files is left alone.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    tasks = max(cores, -(-df.count() // ROWS_PER_TASK))
+    return df.repartition(tasks, *df.columns) if df.rdd.getNumPartitions() < tasks else df
 
 
 def read_table(spark: SparkSession, folder: str, name: str, spread_rows: bool = False) -> DataFrame:

@@ -105,3 +105,12 @@ def test_csv_extract_parses_quotes_and_headers(spark):
     assert rows[(2, 1)].pl_name == "Z z" and rows[(2, 1)].sy_dist == "7" and rows[(2, 1)].hostname is None
     headers = {r.file_id: r.columns for r in lowercase_header(files).collect()}
     assert headers[1][:2] == ["pl_name", "hostname"] and headers[3] == [] and headers[4] == [] and headers[5] == ["pl_name"]
+
+
+def test_a_task_holds_few_rows_of_a_large_input(spark, monkeypatch):
+    from lodestar.sources import tables
+
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 100)
+    rows = tables.spread(spark.range(0, 2_000, 1, 2))
+    assert rows.rdd.getNumPartitions() == 20
+    assert max(rows.groupBy(F.spark_partition_id()).count().toPandas()["count"]) < 200
