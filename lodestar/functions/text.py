@@ -9,12 +9,11 @@ from lodestar.spec import NULL_TOKENS
 
 # Every Unicode white-space character plus the information separators
 # U+001C-U+001F, which Python's str.strip also removes. Spark's trim() only
-# removes the ASCII space, so the set is spelled out for the JVM regex engine.
-WS_CLASS = (
-    "[\\t\\n\\x0B\\f\\r\\x1C-\\x20\\x85\\xA0\\u1680\\u2000-\\u200A"
-    "\\u2028\\u2029\\u202F\\u205F\\u3000]"
+# removes the ASCII space, so the set is spelled out.
+WHITE_SPACE = (
+    "\t\n\x0b\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
-_EDGE_WS = f"^{WS_CLASS}+|{WS_CLASS}+$"
 
 
 def _col(c) -> Column:
@@ -23,7 +22,7 @@ def _col(c) -> Column:
 
 def strip_ws(c) -> Column:
     """Remove leading and trailing Unicode white space; inner text stays."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def is_null_token(c) -> Column:

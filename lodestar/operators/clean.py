@@ -78,12 +78,12 @@ def typed_rows(feed: DataFrame, spec: EntitySpec = EXOPLANETS) -> DataFrame:
 
 
 def fractional_extracts(typed: DataFrame) -> DataFrame:
-    """Extracts holding at least one fractional year, with how many such rows."""
-    return (
-        typed.where("fractional")
-        .groupBy("extract_id")
-        .agg(F.count("*").alias("fractional_rows"))
-    )
+    """Extracts holding at least one fractional year, with how many such rows.
+
+    Counted before it is filtered: a filter on the rows would parse every year many times.
+    """
+    counts = typed.groupBy("extract_id").agg(F.count_if("fractional").alias("fractional_rows"))
+    return counts.where("fractional_rows > 0")
 
 
 def too_long(spec: EntitySpec = EXOPLANETS) -> Column:
@@ -140,11 +140,10 @@ def clean_batches(
     """
     typed = typed_rows(feed, spec)
     rejected = fractional_extracts(typed)
-    survivors = dedup_keep_last(typed.join(rejected, "extract_id", "left_anti"), spec)
-    stamped = with_fingerprint(survivors, spec).join(
-        extracts.select("extract_id", F.date_trunc("millisecond", "landed_at").cast("timestamp_ntz").alias("load_dttm")),
-        "extract_id",
-    )
+    # Both lists have one row per extract, so they are broadcast and no feed row moves for them.
+    survivors = dedup_keep_last(typed.join(F.broadcast(rejected), "extract_id", "left_anti"), spec)
+    landed = extracts.select("extract_id", F.date_trunc("millisecond", "landed_at").cast("timestamp_ntz").alias("load_dttm"))
+    stamped = with_fingerprint(survivors, spec).join(F.broadcast(landed), "extract_id")
     rows = stamped.select("extract_id", *spec.business, "source_row_hash", "load_dttm")
     return CleanedBatches(rows=rows, rejected=rejected)
 

@@ -114,3 +114,17 @@ def test_a_task_holds_few_rows_of_a_large_input(spark, monkeypatch):
     rows = tables.spread(spark.range(0, 2_000, 1, 2))
     assert rows.rdd.getNumPartitions() == 20
     assert max(rows.groupBy(F.spark_partition_id()).count().toPandas()["count"]) < 200
+
+
+def test_cleaning_moves_no_rows_to_meet_their_extract(spark, small):
+    from lodestar.operators.clean import clean_batches
+    from lodestar.sources.tables import read_table
+
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        rows = clean_batches(read_table(spark, small, "planet_feed"), read_table(spark, small, "feed_extracts")).rows
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
