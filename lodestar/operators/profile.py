@@ -102,7 +102,7 @@ def exact_duplicate_lines(feed: DataFrame, spec: EntitySpec = EXOPLANETS) -> Dat
 def typed_unrejected(feed: DataFrame, spec: EntitySpec = EXOPLANETS) -> DataFrame:
     """Keyed typed rows of extracts without a fractional year, fingerprinted."""
     typed = typed_rows(feed, spec)
-    ok = typed.join(fractional_extracts(typed), "extract_id", "left_anti").where("keyed")
+    ok = typed.join(F.broadcast(fractional_extracts(typed)), "extract_id", "left_anti").where("keyed")
     return with_fingerprint(ok, spec)
 
 

@@ -128,3 +128,16 @@ def test_cleaning_moves_no_rows_to_meet_their_extract(spark, small):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
+
+
+def test_revisions_move_no_rows_to_meet_rejected_extracts(spark, small):
+    from lodestar.operators.profile import same_day_revisions
+    from lodestar.sources.tables import read_table
+
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = same_day_revisions(read_table(spark, small, "planet_feed"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
