@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.llm.shared import written
+from lodestar.llm.shared import join_shuffled, written
 
 
 def _star(links: DataFrame, both_ways: bool) -> DataFrame:
@@ -13,7 +13,7 @@ def _star(links: DataFrame, both_ways: bool) -> DataFrame:
     down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     sides = down.unionByName(down.select(F.col("b").alias("a"), F.col("a").alias("b"))) if both_ways else down
     least = sides.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("least"))
-    near = sides.join(least, F.col("a") == F.col("node"))
+    near = join_shuffled(sides, least, F.col("a") == F.col("node"))
     if both_ways:
         return near.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
     rest = near.where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.llm.components import components
-from lodestar.llm.shared import arrow_batch, join_small, slices, utf8, window_hashes, word_hashes, written
+from lodestar.llm.shared import arrow_batch, join_shuffled, join_small, slices, utf8, window_hashes, word_hashes, written
 
 COORDINATES = 32
 #: Coordinates in which similar documents agree at least. Sets with 75 % in common
@@ -81,7 +81,7 @@ def posted(classes: DataFrame) -> DataFrame:
     """Each class under its rarest coordinate-value pairs, as many as agreement demands."""
     pairs = classes.select("doc", "n_shingles", F.posexplode("signature").alias("place", "value"))
     shared = pairs.groupBy("place", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    common = pairs.join(shared, ["place", "value"])
+    common = join_shuffled(pairs, shared, ["place", "value"])
     own = Window.partitionBy("doc")
     ranked = common.withColumns({
         "rank": F.row_number().over(own.orderBy("n", "place")), "held": F.count(F.lit(1)).over(own),
@@ -104,7 +104,7 @@ def distinct_lists(posts: DataFrame) -> DataFrame:
 def in_blocks(posts: DataFrame, block: int) -> DataFrame:
     """Each posting list's documents, dealt out in pairs (i, j) of blocks of about ``block`` shingles."""
     lists = distinct_lists(posts).withColumnsRenamed({"place": "p", "value": "v"})
-    chosen = posts.join(lists, (F.col("place") == F.col("p")) & (F.col("value") == F.col("v"))).drop("p", "v")
+    chosen = join_shuffled(posts, lists, (F.col("place") == F.col("p")) & (F.col("value") == F.col("v"))).drop("p", "v")
     blocks = F.ceil(F.col("held") / block).cast("int")
     own = F.pmod(F.xxhash64("doc"), blocks).cast("int")
     paired = chosen.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
@@ -181,7 +181,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         items = [np.frombuffer(x, np.uint64) for x in rows["items"]]
         return pd.DataFrame(linked_members(rows["doc"].to_numpy(), items, percent), columns=["a", "b"], dtype="int64")
 
-    links = dealt.drop("n_shingles").join(sets, "doc").groupBy("place", "value", "i", "j").applyInPandas(link, "a bigint, b bigint")
+    compared = join_shuffled(dealt.drop("n_shingles"), sets, "doc").groupBy("place", "value", "i", "j")
+    links = compared.applyInPandas(link, "a bigint, b bigint")
     found = components(links)
     grouped = join_small(classes.select("same", "doc", "last"), found, F.col("doc") == F.col("node"))
     least = F.coalesce("component", "doc")

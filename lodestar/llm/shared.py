@@ -53,6 +53,15 @@ def intermediate_tables(spark: SparkSession) -> Iterator[None]:
         del _MADE[before:]
 
 
+def join_shuffled(rows: DataFrame, side: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join two tables that grow with the corpus, neither of which may be broadcast.
+
+    Spark estimates a table from the size of its files. Compressed columns and exploded
+    arrays hold many times that, which would all pass through the driver.
+    """
+    return rows.join(side.hint("merge"), on, how)
+
+
 def join_small(rows: DataFrame, side: DataFrame, condition, payload: Column | None = None) -> DataFrame:
     """Left join that broadcasts ``side`` only when its measured size allows it.
 
@@ -62,7 +71,7 @@ def join_small(rows: DataFrame, side: DataFrame, condition, payload: Column | No
     size = F.lit(0) if payload is None else F.sum(payload)
     n, held = side.agg(F.count(F.lit(1)), size).first()
     small = n <= BROADCAST_ROWS and (held or 0) <= BROADCAST_BYTES
-    return rows.join(F.broadcast(side) if small else side, condition, "left")
+    return rows.join(F.broadcast(side), condition, "left") if small else join_shuffled(rows, side, condition, "left")
 
 
 def utf8(column: pa.Array) -> list[bytes]:

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lodestar.llm import byte_bpe, host_rules, knn_join, line_dedup, near_dup, packing, passage_quality, pii, secrets, shared, warc_zip
+from lodestar.llm import (
+    byte_bpe, components, host_rules, knn_join, line_dedup, near_dup, packing, passage_quality, pii, secrets, shared, warc_zip,
+)
 from tests.llm import plain
 
 # Extra columns are named like some that the operators make.
@@ -228,3 +230,23 @@ def test_intermediate_tables_go(spark):
     assert kept.count() == len(ROWS)
     with pytest.raises(Exception, match="(?i)exist|not found"):
         inner.sparkSession.read.parquet(*[x.rpartition("/")[0] for x in inner.inputFiles()[:1]]).count()
+
+
+def test_growing_tables_do_not_pass_through_the_driver(spark, monkeypatch, capsys):
+    """A file's size says little about the rows that come of it, so no join is left to an estimate from it."""
+    monkeypatch.setattr(shared, "BROADCAST_ROWS", -1)
+
+    def watched(df, name):
+        df.explain()
+        return shared.written(df, name)
+
+    monkeypatch.setattr(near_dup, "written", watched)
+    monkeypatch.setattr(components, "written", watched)
+    # The texts are made up for this test: four groups of three near copies.
+    texts = [" ".join(f"w{n // 3}x{i}" for i in range(100)) + f" end {n}" for n in range(12)]
+    groups = near_dup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    groups.explain()
+    assert {r.doc_id: r.component_id for r in groups.collect()} == {n: n - n % 3 for n in range(12)}
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans
+    assert "BroadcastExchange" not in plans
