@@ -21,6 +21,10 @@ WORDS = CLASSES * CLASS_WORDS
 STATE = 24
 #: Steps of one window, within which errors are traced back, and lanes at most.
 WINDOW, LANES = 24, 256
+#: States whose outputs are computed at once.
+ROWS_AT_ONCE = 1_024
+#: Ones where a score belongs to a class, then where it belongs to a word.
+PARTS = np.repeat(np.eye(2, dtype=np.float32), (CLASSES, CLASS_WORDS), axis=1)
 
 
 def laid_in_lanes(docs: list[np.ndarray], most: int = LANES) -> tuple[np.ndarray, list[tuple[int, int]]]:
@@ -44,20 +48,9 @@ def laid_in_lanes(docs: list[np.ndarray], most: int = LANES) -> tuple[np.ndarray
     return lanes, places
 
 
-def _softmax(x: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Log probability of each row's target; all probabilities before division, and what to divide by."""
-    # The limit keeps the sum finite; a trained model stays far below it.
-    np.minimum(x, 80, out=x)
-    logs = x[np.arange(len(x)), targets]
-    np.exp(x, out=x)
-    total = x @ np.ones((x.shape[1], 1), np.float32)
-    logs -= np.log(total[:, 0])
-    return logs, x, total
-
-
 @dataclass
 class RecurrentModel:
-    """Weights by name; ``input`` has one row for each word, as the word's effect on the gates."""
+    """Weights by name; ``input`` has one row for each gate and word, as the word's effect on the gate."""
 
     weights: dict[str, np.ndarray]
 
@@ -75,11 +68,11 @@ class RecurrentModel:
         with np.errstate(divide="ignore"):
             by_class, by_word = np.log(full.sum(1) / full.sum()), np.log(full / np.maximum(full.sum(1, keepdims=True), 1e-300))
         made = {
-            "input": draw.normal(0, 0.1, (WORDS, 3 * STATE)), "carry": draw.normal(0, STATE**-0.5, (STATE, 3 * STATE)),
+            "input": draw.normal(0, 0.1, (WORDS, 3, STATE)).swapaxes(0, 1), "carry": draw.normal(0, STATE**-0.5, (STATE, 3, STATE)).swapaxes(0, 1),
             "classes": np.zeros((STATE, CLASSES)), "class_bias": np.maximum(by_class, -1e4),
             "words": np.zeros((CLASSES, STATE, CLASS_WORDS)), "word_bias": np.maximum(by_word, -1e4),
         }
-        return cls({k: x.astype(np.float32) for k, x in made.items()})
+        return cls({k: x.astype(np.float32, order="C") for k, x in made.items()})
 
     @classmethod
     def unpacked(cls, flat: np.ndarray) -> RecurrentModel:
@@ -94,67 +87,89 @@ class RecurrentModel:
         return np.concatenate([x.reshape(-1) for x in self.weights.values()])
 
     def states(self, before: np.ndarray, state: np.ndarray) -> tuple:
-        """States before and after each step, and the gates, given the words before and the first state.
+        """States after each step, and the gates, given the words before and the first state.
 
-        Lanes come last in all of them, so that every gate is one block of memory.
+        Lanes come last in the states. In memory a lane's state is one piece and every gate
+        one block, so that words are looked up and states multiplied where they lie.
         """
         w = self.weights
-        gates = np.ascontiguousarray(w["input"][before].transpose(0, 2, 1))
-        made = np.empty((len(before), STATE, before.shape[1]), np.float32)
-        entered, pull = np.empty_like(made), np.empty_like(made)
-        going = (before != END).astype(np.float32)[:, None, :]
-        carry = np.ascontiguousarray(w["carry"].T)
+        gates = w["input"].take(before, axis=1)
+        made = np.empty((*before.shape, STATE), np.float32)
         for t in range(len(before)):
-            # A document's first step starts from nothing.
-            old, gate = np.multiply(made[t - 1] if t else state, going[t], out=entered[t]), gates[t]
-            carried = carry @ old
-            pull[t] = carried[2 * STATE :]
-            both = gate[: 2 * STATE]
-            both += carried[: 2 * STATE]
+            old = entered(made[t - 1] if t else state.T, before[t])
+            carried = old @ w["carry"]
+            both, new = gates[:2, t], gates[2, t]
+            both += carried[:2]
             np.tanh(both, out=both)
             both += 1
             both *= 0.5
-            new = gate[2 * STATE :]
-            new += both[STATE:] * pull[t]
+            carried[2] *= both[1]
+            new += carried[2]
             np.tanh(new, out=new)
-            np.subtract(old, new, out=made[t])
-            made[t] *= both[:STATE]
-            made[t] += new
-        return made, entered, gates, pull, going
+            old -= new
+            old *= both[0]
+            np.add(old, new, out=made[t])
+        return made.transpose(0, 2, 1), gates
+
+    def heads(self) -> tuple[np.ndarray, bool]:
+        """For each class, the weights that score all classes and then its words; whether scores may pass 80.
 
-    def outputs(self, states: np.ndarray, targets: np.ndarray, found: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-        """Log probability of each target after its state; with ``found``, gradients too."""
+        The last weight of each is its bias.
+        """
         w = self.weights
+        heads = np.empty((CLASSES, STATE + 1, CLASSES + CLASS_WORDS), np.float32)
+        heads[:, :STATE, :CLASSES], heads[:, STATE, :CLASSES] = w["classes"], w["class_bias"]
+        heads[:, :STATE, CLASSES:], heads[:, STATE, CLASSES:] = w["words"], w["word_bias"]
+        # States lie between -1 and 1.
+        return heads, bool((np.abs(heads[:, :STATE]).sum(1) + heads[:, STATE]).max() > 80)
+
+    def outputs(
+        self, states: np.ndarray, targets: np.ndarray, found: dict[str, np.ndarray] | None = None, heads: tuple[np.ndarray, bool] | None = None
+    ) -> tuple[np.ndarray, np.ndarray | None]:
+        """Log probability of each target after its state; with ``found``, gradients too.
+
+        Some hundred states at a time, all with targets of one class, so that what is
+        computed for them stays in the processor's cache. ``heads`` saves making them again
+        while the weights stay the same.
+        """
         kind, word = np.divmod(targets, CLASS_WORDS)
         order = np.argsort(kind.astype(np.int16), kind="stable")
-        rows, kind, word = states[order], kind[order], word[order]
-        scores = rows @ w["classes"]
-        scores += w["class_bias"]
-        got, by_class, total = _softmax(scores, kind)
-        every = np.arange(len(rows))
-        ends = np.searchsorted(kind, np.arange(CLASSES + 1))
+        ends, word = np.searchsorted(kind[order], np.arange(CLASSES + 1)), word[order] + CLASSES
+        # A last column of ones adds the biases within the products.
+        rows = np.ones((len(order), STATE + 1), np.float32)
+        rows[:, :STATE] = states[order]
+        heads, limited = self.heads() if heads is None else heads
+        got, every = np.empty(len(rows), np.float32), np.arange(ROWS_AT_ONCE)
         back = None
         if found is not None:
-            by_class /= total
-            by_class[every, kind] -= 1
-            found["classes"], found["class_bias"] = rows.T @ by_class, by_class.sum(0)
-            found["words"], found["word_bias"] = np.zeros_like(w["words"]), np.zeros_like(w["word_bias"])
-            back = by_class @ w["classes"].T
+            back, slopes = np.empty((len(rows), STATE), np.float32), np.zeros((CLASSES, CLASSES + CLASS_WORDS, STATE + 1), np.float32)
         for c in np.flatnonzero(np.diff(ends)):
-            part = slice(ends[c], ends[c + 1])
-            scores = rows[part] @ w["words"][c]
-            scores += w["word_bias"][c]
-            logs, by_word, total = _softmax(scores, word[part])
-            got[part] += logs
-            if found is not None:
-                by_word /= total
-                by_word[every[: len(by_word)], word[part]] -= 1
-                found["words"][c], found["word_bias"][c] = rows[part].T @ by_word, by_word.sum(0)
-                back[part] += by_word @ w["words"][c].T
+            for at in range(ends[c], ends[c + 1], ROWS_AT_ONCE):
+                part = slice(at, min(at + ROWS_AT_ONCE, ends[c + 1]))
+                x = rows[part] @ heads[c]
+                if limited:
+                    # Keeps the sums finite; a trained model stays far below it.
+                    np.minimum(x, 80, out=x)
+                target = every[: len(x)], word[part]
+                logs = x[:, c] + x[target]
+                np.exp(x, out=x)
+                totals = PARTS @ x.T
+                for total in totals:
+                    logs -= np.log(total)
+                got[part] = logs
+                if found is not None:
+                    x *= (1 / totals).T @ PARTS
+                    x[:, c] -= 1
+                    x[target] -= 1
+                    slopes[c] += x.T @ rows[part]
+                    np.matmul(x, heads[c, :STATE].T, out=back[part])
         logs = np.empty_like(got)
         logs[order] = got
-        if back is None:
+        if found is None:
             return logs, None
+        by_class, by_word = slopes[:, :CLASSES].sum(0), slopes[:, CLASSES:]
+        found["classes"], found["class_bias"] = by_class[:, :STATE].T, by_class[:, STATE]
+        found["words"], found["word_bias"] = by_word[:, :, :STATE].transpose(0, 2, 1), by_word[:, :, STATE]
         spread = np.empty_like(back)
         spread[order] = back
         return logs, spread
@@ -162,38 +177,53 @@ class RecurrentModel:
     def gradients(self, before: np.ndarray, after: np.ndarray, state: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """Gradients of one window's log loss, errors traced back to its start, and the last state."""
         w = self.weights
-        made, entered, gates, pull, going = self.states(before, state)
+        made, gates = self.states(before, state)
         found: dict[str, np.ndarray] = {}
         valid = after >= 0
         d_states = np.zeros((*before.shape, STATE), np.float32)
         d_states[valid] = self.outputs(made.transpose(0, 2, 1)[valid], after[valid], found)[1]
-        d_states = np.ascontiguousarray(d_states.transpose(0, 2, 1))
-        keep, reset, new = gates[:, :STATE], gates[:, STATE : 2 * STATE], gates[:, 2 * STATE :]
-        # What each gate's own slope contributes does not depend on later steps.
-        d_new, d_keep, d_reset = 1 - keep, entered - new, 1 - reset
-        for slope, factors in ((d_keep, (keep, d_new, 2)), (d_new, (1 - new * new,)), (d_reset, (reset, pull, 2))):
-            for x in factors:
-                slope *= x
-        d_gates, d_carried = np.empty_like(gates), np.empty_like(gates)
-        back = np.zeros_like(state)
+        carry, found["carry"] = np.ascontiguousarray(w["carry"].transpose(0, 2, 1)), np.zeros_like(w["carry"])
+        back, carried = np.zeros_like(d_states[0]), np.empty_like(gates[:, 0])
         for t in range(len(before) - 1, -1, -1):
             back += d_states[t]
-            step, carried = d_gates[t], d_carried[t]
-            np.multiply(back, d_keep[t], out=step[:STATE])
-            np.multiply(back, d_new[t], out=step[2 * STATE :])
-            np.multiply(step[2 * STATE :], d_reset[t], out=step[STATE : 2 * STATE])
-            carried[: 2 * STATE] = step[: 2 * STATE]
-            np.multiply(step[2 * STATE :], reset[t], out=carried[2 * STATE :])
-            back *= keep[t]
-            back += w["carry"] @ carried
-            back *= going[t]
-        found["carry"] = np.tensordot(entered, d_carried, ([0, 2], [0, 2]))
-        order = np.argsort(before.reshape(-1).astype(np.int16), kind="stable")
-        words, starts = np.unique(before.reshape(-1)[order], return_index=True)
-        found["input"] = np.zeros_like(w["input"])
-        found["input"][words] = np.add.reduceat(d_gates.transpose(0, 2, 1).reshape(-1, 3 * STATE)[order], starts, axis=0)
+            old = entered((made[t - 1] if t else state).T, before[t])
+            keep, reset, new = gates[:, t]
+            pull = old @ w["carry"][2]
+            d_keep, d_reset, d_pull = carried
+            # The slope of a gate g between 0 and 1 is 2g(1 - g), that of the new state n is 1 - n * n.
+            rest = 1 - keep
+            np.subtract(old, new, out=d_keep)
+            for x in (keep, rest, back, 2):
+                d_keep *= x
+            new *= new
+            np.subtract(1, new, out=new)
+            new *= rest
+            new *= back
+            np.multiply(new, reset, out=d_pull)
+            np.subtract(1, reset, out=d_reset)
+            for x in (d_pull, pull, 2):
+                d_reset *= x
+            back *= keep
+            back += (carried @ carry).sum(0)
+            back[before[t] == END] = 0
+            found["carry"] += old.T @ carried
+            # From here on the gates hold their own slopes.
+            keep[:], reset[:] = d_keep, d_reset
+        found["input"] = self._by_word(before.reshape(-1), gates.reshape(3, -1, STATE))
         return found, made[-1]
 
+    @staticmethod
+    def _by_word(read: np.ndarray, slopes: np.ndarray) -> np.ndarray:
+        """Sums of the slopes of all steps that read the same word."""
+        sums = np.zeros((3, WORDS, STATE), slopes.dtype)
+        # About half of all steps read ``OTHER``: one product sums them where they lie.
+        sums[:, OTHER] = (read == OTHER).astype(slopes.dtype) @ slopes
+        order = np.argsort(read.astype(np.int16), kind="stable")[np.count_nonzero(read == OTHER) :]
+        if len(order):
+            words, starts = np.unique(read[order], return_index=True)
+            sums[:, words] = np.add.reduceat(slopes.take(order, axis=1), starts, axis=1)
+        return sums
+
     def no_memory(self) -> dict[str, np.ndarray]:
         """What ``learn`` remembers of past gradients, before the first one."""
         return {k: np.full_like(x, 300) for k, x in self.weights.items()}
@@ -217,16 +247,23 @@ class RecurrentModel:
     def log_likelihoods(self, docs: list[np.ndarray]) -> list[float]:
         """Natural log probability of each whole document, its end included."""
         lanes, places = laid_in_lanes(docs)
-        logs, at = np.zeros(lanes.shape, np.float32), 0
+        logs, at, heads = np.zeros(lanes.shape, np.float32), 0, self.heads()
         for before, after, state in windows(lanes):
             made = self.states(before, state)[0]
             valid = after >= 0
-            logs[at : at + len(after)][valid] = self.outputs(made.transpose(0, 2, 1)[valid], after[valid])[0]
+            logs[at : at + len(after)][valid] = self.outputs(made.transpose(0, 2, 1)[valid], after[valid], heads=heads)[0]
             state[:] = made[-1]
             at += len(after)
         return [float(logs[at : at + len(doc), lane].sum(dtype=float)) for (lane, at), doc in zip(places, docs, strict=True)]
 
 
+def entered(state: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """A copy of the lanes' states in which documents that begin start from nothing."""
+    old = state.copy(order="C")
+    old[before == END] = 0
+    return old
+
+
 def windows(lanes: np.ndarray):
     """Each window's words before and after every step, with the state that it shares with the next."""
     state = np.zeros((STATE, lanes.shape[1]), np.float32)

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -78,6 +79,24 @@ def test_model_gradients_match_differences():
         assert slope[at] == pytest.approx((ends[0] - ends[1]) / 0.02, rel=0.02)
 
 
+def test_outputs_are_made_in_small_parts():
+    rng = np.random.default_rng(3)
+    model = RecurrentModel.from_counts(rng.integers(1, 50, WORDS))
+    for name in ("classes", "words"):
+        model.weights[name] += rng.normal(0, 0.3, model.weights[name].shape).astype(np.float32)
+    states = rng.uniform(-1, 1, (50_000, recurrent_lm.STATE)).astype(np.float32)
+    targets = np.zeros(len(states), np.int32)
+    tracemalloc.start()
+    try:
+        logs = model.outputs(states, targets)[0]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    # The scores of all states at once would leave the processor's cache, which takes longer than computing them.
+    assert peak < 4 * len(states) * (recurrent_lm.CLASSES + recurrent_lm.CLASS_WORDS)
+    assert logs[::5_000] == pytest.approx([model.outputs(states[i : i + 1], targets[:1])[0][0] for i in range(0, 50_000, 5_000)], rel=1e-4)
+
+
 def test_documents_side_by_side_score_as_alone():
     rng = np.random.default_rng(2)
     model = RecurrentModel.from_counts(rng.integers(1, 50, WORDS))
