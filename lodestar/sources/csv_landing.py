bulk_csv_extract: join the lines of a record while its block is read

Symptom: A file with line breaks in its fields was stored line by line; the stored lines were then read twice and shuffled to put the records together again.
Evidence: On 1.4 million records, 9.66 million rows were read and 155 MB shuffled; one of the repeated scans fed a grouping of every record with a line break.
Fix: The task that reads a block joins the lines of its records. Only a record broken by the end of a block is still stored in parts and grouped; other pages are skipped in that scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1683 -> 863 s, shuffle 1.55 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 4.09 GB, longest task 71 -> 27 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 8421 -> 3559 s, shuffle 9.32 -> 7.59 GB, spill 0.00 -> 0.00 GB, read 29.48 -> 24.85 GB, longest task 94 -> 29 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 1625 -> 892 s, shuffle 1.77 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 4.07 GB, longest task 61 -> 26 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,7 +91,7 @@ def parse_csv_files(files: DataFrame, spec: EntitySpec = EXOPLANETS, id_col: str
 # What is known of a block of a file without the blocks before it: whether it turns quoted text
 # into unquoted and back, and how many records start in it if it begins outside quotes or inside.
 _SUMMARY = "file string, block long, turns int, outside long, inside long"
-_PIECES = "file string, record_no long, whole boolean, block long, line long, text string"
+_PIECES = "file string, record_no long, part long, text string"
 
 
 def _runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple[str, int], slice]]:
@@ -119,24 +120,48 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pieces(entries: dict[tuple[str, int], tuple[int, int]]):
-    """Each line with the number of its record, given how every block begins."""
+    """The records of each block with their lines joined, given how every block begins.
+
+    ``part`` is null for a record that lies whole in its block, else the block this part of it is from.
+    """
+
+    def made(key: tuple[str, int], numbers, texts: pa.Array, broken: bool = False) -> pa.RecordBatch:
+        part = pa.array([key[1]] * len(texts), pa.int64()) if broken else pa.nulls(len(texts), pa.int64())
+        return pa.RecordBatch.from_arrays([pa.repeat(key[0], len(texts)), pa.array(numbers, pa.int64()), part, texts], ["file", "record_no", "part", "text"])
+
+    def ended(key: tuple[str, int], number: int, texts: list[str], goes_on: bool = False) -> pa.RecordBatch:
+        return made(key, [number], pa.array(["\n".join(texts)]), goes_on or number < entries[key][1])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        states: dict[tuple[str, int], list[int]] = {}
+        # The last record of a batch is kept back, as the next batch may go on with it.
+        key, side, started, last, kept = None, 0, 0, -1, []
         for batch in batches:
             quotes, blank = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("quotes", "blank"))
-            numbers, lines, inside = (np.zeros(batch.num_rows, np.int64) for _ in range(3))
-            for key, rows in _runs(batch):
-                side, started, line = states.setdefault(key, [*entries[key], 0])
-                inside[rows] = (side + np.cumsum(quotes[rows]) - quotes[rows]) % 2
-                numbers[rows] = started + np.cumsum((inside[rows] == 0) & ~blank[rows]) - 1
-                lines[rows] = line + np.arange(rows.stop - rows.start)
-                states[key] = [int(side + quotes[rows].sum()) % 2, int(numbers[rows][-1]) + 1, line + rows.stop - rows.start]
-            whole = (inside == 0) & (quotes % 2 == 0)
-            made = [batch.column("file"), pa.array(numbers), pa.array(whole), batch.column("block"), pa.array(lines), batch.column("text")]
-            made = pa.RecordBatch.from_arrays(made, ["file", "record_no", "whole", "block", "line", "text"])
-            # Blank lines between records belong to none.
-            yield made.filter(pa.array((inside == 1) | ~blank))
+            for block, rows in _runs(batch):
+                if block != key:
+                    if kept:
+                        yield ended(key, last, kept, side == 1)
+                    key, (side, started), kept = block, entries[block], []
+                    last = started - 1
+                inside = (side + np.cumsum(quotes[rows]) - quotes[rows]) % 2 == 1
+                numbers = started + np.cumsum(~inside & ~blank[rows]) - 1
+                side, started = int(side + quotes[rows].sum()) % 2, int(numbers[-1]) + 1
+                # Blank lines between records belong to none.
+                used = inside | ~blank[rows]
+                numbers, lines = numbers[used], batch.column("text")[rows].filter(pa.array(used))
+                firsts = np.flatnonzero(np.diff(numbers, prepend=-1))
+                texts = pc.binary_join(pa.ListArray.from_arrays(pa.array([*firsts, len(lines)], pa.int32()), lines), "\n")
+                numbers = numbers[firsts]
+                if len(numbers) and numbers[0] == last:
+                    kept.append(texts[0].as_py())
+                    numbers, texts = numbers[1:], texts[1:]
+                if len(numbers):
+                    if kept:
+                        yield ended(key, last, kept)
+                    yield made(key, numbers[:-1], texts[:-1])
+                    last, kept = int(numbers[-1]), [texts[-1].as_py()]
+        if kept:
+            yield ended(key, last, kept, side == 1)
 
     return run
 
@@ -167,9 +192,10 @@ def read_csv_records(spark: SparkSession, path: str, spec: EntitySpec = EXOPLANE
     stored = f"{new_warehouse_root(spark, 'csv_records')}/pieces"
     lines.mapInArrow(_pieces(entries), _PIECES).write.parquet(stored)
     pieces = spark.read.schema(_PIECES).parquet(stored)
-    joined = pieces.where("NOT whole").groupBy("file", "record_no").agg(F.sort_array(F.collect_list(F.struct("block", "line", "text"))).alias("parts"))
-    broken = joined.select("file", "record_no", F.array_join(F.transform("parts", lambda p: p["text"]), "\n").alias("text"))
-    records = pieces.where("whole").select("file", "record_no", "text").unionByName(broken)
+    # Only a record that the end of a block breaks has parts to be brought together.
+    parts = pieces.where("part IS NOT NULL").groupBy("file", "record_no").agg(F.sort_array(F.collect_list(F.struct("part", "text"))).alias("parts"))
+    broken = parts.select("file", "record_no", F.array_join(F.transform("parts", lambda p: p["text"]), "\n").alias("text"))
+    records = pieces.where("part IS NULL").select("file", "record_no", "text").unionByName(broken)
     records = records.withColumn("text", F.regexp_replace("text", r"\r\z", ""))
     headers = records.where("record_no = 0").select("file", header_columns(F.col("text")).alias("header"))
     rows = records.where("record_no > 0").join(F.broadcast(headers), "file")

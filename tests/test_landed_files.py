@@ -5,11 +5,13 @@ import datetime as dt
 import io
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lodestar import jobs
 from lodestar.operators import landing
+from lodestar.sources import csv_landing
 from lodestar.sources.csv_landing import files_as_feed, parse_csv_files, read_csv_records
 from lodestar.sources.dated_landing import rows_after, store_by_date
 from lodestar.sources.tables import read_table
@@ -56,6 +58,44 @@ def test_large_files_are_read_in_parts(spark, tmp_path, split):
         assert mine == [(i, *row) for i, row in enumerate(plain_records(text), 1)]
 
 
+def test_only_the_end_of_a_block_breaks_a_record():
+    text = made_up_file(300, 3)
+    lines = [(line.count('"'), not line.strip(), line) for line in text.split("\n")[:-1]]
+    batches = []
+    for block, mine in enumerate((lines[:1000], lines[1000:])):
+        for at in range(0, len(mine), 7):
+            quotes, blank, texts = zip(*mine[at : at + 7])
+            columns = {"file": ["f"] * len(texts), "block": [block] * len(texts), "quotes": quotes, "blank": blank, "text": texts}
+            batches.append(pa.RecordBatch.from_pydict(columns))
+    found = csv_landing._summaries(iter(batches))
+    first = next(r for r in next(found).to_pylist() if r["block"] == 0)
+    assert first["turns"] == 1
+    entries = {("f", 0): (0, 0), ("f", 1): (1, first["outside"])}
+    pieces = [r for b in csv_landing._pieces(entries)(iter(batches)) for r in b.to_pylist()]
+    broken = first["outside"] - 1
+    assert [r["record_no"] for r in pieces] == sorted([*range(301), broken])
+    assert [(r["record_no"], r["part"]) for r in pieces if r["part"] is not None] == [(broken, 0), (broken, 1)]
+    whole = {}
+    for r in pieces:
+        whole[r["record_no"]] = "\n".join(filter(None, (whole.get(r["record_no"]), r["text"])))
+    assert plain_records("\n".join(whole.values())) == plain_records(text)
+
+
+@pytest.mark.parametrize("split", ["4", "128m"])
+def test_a_quote_left_open_takes_the_rest_of_the_file(spark, tmp_path, split):
+    # Made up for the test: the last quote is never closed.
+    (tmp_path / "open.csv").write_text('pl_name,hostname\n\n  \n"a\n\nb",c\nNA,""\nd,"e\n\nf,g\n')
+    old = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        got = read_csv_records(spark, str(tmp_path)).orderBy("record_no").collect()
+    finally:
+        for key, value in old.items():
+            spark.conf.set(key, value)
+    assert [(r.record_no, r.pl_name, r.hostname) for r in got] == [(1, "a\n\nb", "c"), (2, None, None), (3, "d", '"e\n\nf')]
+
+
 def test_line_breaks_in_small_files(spark):
     text = made_up_file(50, 5)
     stray = 'pl_name,hostname\n5" wide,a\n"b\r\nc",d\r\n"",e'
