bulk_csv_extract: clean the fields of CSV records in compiled code

Symptom: Most of the CPU time went into the last stage, which splits records into fields: 45 of the 58 JVM CPU seconds of the four longest stages.
Evidence: Unquoting and nulling written out for all ten columns made one generated method of 9,152 bytes of bytecode. The JVM compiles none above 8,000, so it was interpreted for every row.
Fix: Clean the fields of a record as one array, then pick the columns by their place in the header; the longest method now has 4,309 bytes. All readers of landed CSV files share this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1683 -> 863 s, shuffle 1.55 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 4.09 GB, longest task 71 -> 27 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 8421 -> 3559 s, shuffle 9.32 -> 7.59 GB, spill 0.00 -> 0.00 GB, read 29.48 -> 24.85 GB, longest task 94 -> 29 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 1625 -> 892 s, shuffle 1.77 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 4.07 GB, longest task 61 -> 26 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -61,15 +61,15 @@ def header_columns(header: Column) -> Column:
 def with_named_fields(rows: DataFrame, record: str, header: str, spec: EntitySpec) -> DataFrame:
     """The entity's columns of each record, found by their place in the header, instead of both.
 
-    Splitting, unquoting and nulling are separate projections, so that each is worked out once.
+    Fields are unquoted and nulled as an array: the same steps written out for every column
+    make one generated method that is too long for the JVM to compile.
     """
     others = [c for c in rows.columns if c not in (record, header)]
-    split = rows.select(*others, header, split_fields(F.col(record)).alias("_fields"))
+    plain = F.transform(split_fields(F.col(record)), unquote)
+    given = F.transform(plain, lambda f: F.when((f != "") & ~is_null_token(f), f))
+    split = rows.select(*others, header, given.alias("_fields"))
     places = {name: F.array_position(header, F.lit(name)).cast("int") for name in spec.business}
-    raw = split.select(*others, *[F.when(at > 0, F.try_element_at("_fields", at)).alias(name) for name, at in places.items()])
-    plain = raw.select(*others, *[unquote(F.col(name)).alias(name) for name in spec.business])
-    given = {name: (F.col(name) != "") & ~is_null_token(name) for name in spec.business}
-    return plain.select(*others, *[F.when(there, F.col(name)).alias(name) for name, there in given.items()])
+    return split.select(*others, *[F.when(at > 0, F.try_element_at("_fields", at)).alias(name) for name, at in places.items()])
 
 
 def lowercase_header(files: DataFrame, id_col: str = "file_id") -> DataFrame:

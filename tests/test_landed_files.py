@@ -4,6 +4,7 @@ import csv
 import datetime as dt
 import io
 import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -105,6 +106,22 @@ def test_line_breaks_in_small_files(spark):
     assert [(r["line_no"], r["pl_name"], r["hostname"]) for r in got if r["file_id"] == 2] == [(1, '5" wide', "a"), (2, "b\r\nc", "d"), (3, None, "e")]
 
 
+def test_the_jvm_compiles_the_cleaning_of_fields(spark, capsys):
+    rows = spark.createDataFrame([(1, "a,b", ["pl_name"])], "id long, record string, header array<string>")
+    csv_landing.with_named_fields(rows, "record", "header", EXOPLANETS).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # Longer methods stay interpreted.
+
+
+def test_fields_by_their_place_in_the_header(spark):
+    header = ["st_teff", "pl_name", "other", "pl_name"]
+    records = ['"a ""b""",c,d,e', 'NA," x ",', '"null",""', "", None, '"a"b,"c', ",,"]
+    rows = spark.createDataFrame([(n, r, header) for n, r in enumerate(records)], "id long, record string, header array<string>")
+    got = csv_landing.with_named_fields(rows, "record", "header", EXOPLANETS).orderBy("id").collect()
+    assert [(r.st_teff, r.pl_name) for r in got] == [('a "b"', "c"), (None, " x "), (None, None), (None, None), (None, None), ('a', '"c'), (None, None)]
+    assert {r.hostname for r in got} == {None}
+
+
 def test_file_ids_of_any_size(spark):
     ids = [7, 1 << 31, (1 << 63) - 1]
     files = spark.createDataFrame([(i, dt.datetime(2025, 1, 1), "pl_name\na b\nc d\n") for i in ids], "file_id long, landed_at timestamp_ntz, content string")
