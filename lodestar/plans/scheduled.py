@@ -51,23 +51,31 @@ def scheduled_load(warehouse: Warehouse, feed: DataFrame, extracts: DataFrame, e
 
 
 def replay_invariants(before: DataFrame, after: DataFrame, key: str = "pl_name", date: str = "disc_pubdate") -> DataFrame:
-    """Violations of the laws a replay keeps: ids and first-seen times stay, and so on."""
-    spark = before.sparkSession
-    b = before.select("id", F.col("first_seen_dttm").alias("_fs0"))
-    a = after.select("id", "first_seen_dttm")
-    max_before = before.agg(F.max("id")).first()[0]
-    wm_before = before.agg(F.max(date)).first()[0]
-    wm_after = after.agg(F.max(date)).first()[0]
-    dup_before = before.groupBy(key).count().where("count > 1").select(key)
-    dup_after = after.groupBy(key).count().where("count > 1").select(key)
-    counts = {
-        "id_kept": b.join(a, "id", "left_anti").count(),
-        "first_seen_kept": b.join(a, "id").where(~F.col("_fs0").eqNullSafe(F.col("first_seen_dttm"))).count(),
-        "id_unique": a.groupBy("id").count().where("count > 1").count(),
-        "new_ids_above": a.join(b, "id", "left_anti").where(
-            F.lit(max_before).isNotNull() & (F.col("id") <= F.lit(max_before))
-        ).count(),
+    """Violations of the laws a replay keeps: ids and first-seen times stay, and so on.
+
+    Rows of both dimensions are counted together, once by id and once by name.
+    """
+    max_before, wm_before = before.agg(F.max("id"), F.max(date)).first()
+    columns = ["id", key, "first_seen_dttm", date]
+    rows = before.select(*columns, F.lit(1).alias("was"), F.lit(0).alias("now")).unionByName(
+        after.select(*columns, F.lit(0).alias("was"), F.lit(1).alias("now"))
+    )
+    sides = [F.sum("was").alias("was"), F.sum("now").alias("now")]
+    times = rows.groupBy("id", "first_seen_dttm").agg(*sides)
+    ids = times.groupBy("id").agg(*sides, F.sum(F.col("was") * F.col("now")).alias("same"))
+    # A null id or name equals no other.
+    by_id = ids.agg(
+        F.sum(F.when((F.col("now") == 0) | F.col("id").isNull(), F.col("was"))).alias("id_kept"),
+        F.sum(F.when(F.col("id").isNotNull(), F.col("was") * F.col("now") - F.col("same"))).alias("first_seen_kept"),
+        F.count_if(F.col("now") > 1).alias("id_unique"),
+        F.sum(F.when((F.col("was") == 0) & (F.col("id") <= F.lit(max_before)), F.col("now"))).alias("new_ids_above"),
+    ).first()
+    names = rows.groupBy(key).agg(*sides, F.max(F.when(F.col("now") == 1, F.col(date))).alias("latest"))
+    repeated, wm_after = names.agg(
+        F.count_if((F.col("now") > 1) & ((F.col("was") < 2) | F.col(key).isNull())), F.max("latest")
+    ).first()
+    counts = {law: n or 0 for law, n in by_id.asDict().items()} | {
         "watermark_rises": int(wm_before is not None and (wm_after is None or wm_after < wm_before)),
-        "no_new_duplicates": dup_after.join(dup_before, key, "left_anti").count(),
+        "no_new_duplicates": repeated,
     }
-    return spark.createDataFrame(list(counts.items()), "law string, violations long")
+    return before.sparkSession.createDataFrame(list(counts.items()), "law string, violations long")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators.merge import merge_runs
 from lodestar.plans.replay import RunFailed, replay, run_once
+from lodestar.plans.scheduled import replay_invariants
 from lodestar.sources.tables import read_table
 from lodestar.sources.warehouse import Warehouse, new_warehouse_root
 from lodestar.spec import EXOPLANETS
@@ -165,3 +166,32 @@ def test_restart_replaces_staged_rows(spark, small):
     assert sorted(wh.dimension().collect()) == sorted(clean.dimension().collect())
     assert wh.staging().count() == clean.staging().count()
     assert wh.run_log().where(F.col("id") == run_id).first().status != "RUNNING"
+
+
+def test_laws_over_odd_dimensions_in_few_reads(spark):
+    t, d = [dt.datetime(2025, 1, n) for n in (1, 2, 3)], [dt.date(2025, 1, n) for n in (1, 2, 3)]
+    schema = "id long, pl_name string, first_seen_dttm timestamp_ntz, disc_pubdate date"
+    before = [
+        (1, "a", t[1], d[1]), (2, "b", t[1], d[2]), (2, "b", t[2], d[1]), (3, "c", t[1], None),
+        (4, None, None, d[1]), (5, None, t[1], d[1]), (None, "e", t[1], d[1]),
+    ]
+    after = [
+        (1, "a", t[2], d[1]), (2, "b", t[1], d[1]), (2, "b", t[1], d[1]), (4, None, None, d[1]), (5, None, t[1], None),
+        (None, "x", t[1], d[1]), (None, "x", t[1], d[1]), (0, "y", t[1], d[1]), (9, "z", t[1], d[1]),
+    ]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    frames = [spark.createDataFrame(rows, schema).mapInArrow(counted, schema) for rows in (before, after)]
+    laws = {r.law: r.violations for r in replay_invariants(*frames).collect()}
+    assert laws == {
+        "id_kept": 2, "first_seen_kept": 3, "id_unique": 2, "new_ids_above": 1, "watermark_rises": 1, "no_new_duplicates": 2,
+    }
+    assert read.value <= 3 * len(before) + 2 * len(after)
+    none = spark.createDataFrame([], schema)
+    assert {r.violations for r in replay_invariants(none, none).collect()} == {0}
+    assert {r.law for r in replay_invariants(frames[0], none).collect() if r.violations} == {"id_kept", "watermark_rises"}
