clean_batch: shuffle less of each row, and read the feed once less

Symptom: Cleaning wrote 101 MB of shuffle data for 0.05 GB of input, and 54 MB for a tenth of it in one file, whose rows are dealt out again at each read.
Evidence: The years were read for the list of rejected extracts and again to leave those extracts out. The deduplication packed the line number and row id of each row twice, and a flag that is always false by then.
Fix: The batches are filtered by the stored list of rejected extracts. Keeping the last row of a group packs each column once, which all queries with this deduplication share.
Effect: at 1 GB of input CPU 902 -> 748 s, shuffle 5.66 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 0.91 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 185 -> 151 MB; at 6 GB of input CPU 3869 -> 3166 s, shuffle 35.47 -> 25.32 GB, spill 0.00 -> 0.00 GB, read 8.23 -> 5.49 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 909 -> 730 s, shuffle 5.55 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 0.91 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -123,9 +123,9 @@ def clean_batch(spark: SparkSession, d: str) -> DataFrame:
     Extracts rejected for a fractional year are recorded; the session's view
     ``rejected_extracts`` lists them.
     """
-    batches = C.clean_batches(_feed(spark, d), _extracts(spark, d))
     wh = Warehouse(spark, new_warehouse_root(spark, "clean_batch"), SPEC)
-    wh.record("rejected_extracts", batches.rejected).createOrReplaceTempView("rejected_extracts")
+    batches = C.clean_batches(_feed(spark, d), _extracts(spark, d), store=lambda rejected: wh.record("rejected_extracts", rejected))
+    batches.rejected.createOrReplaceTempView("rejected_extracts")
     return batches.rows
 
 

@@ -6,6 +6,7 @@ A feed frame has one row per landed line: ``row_id``, ``extract_id``,
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -102,13 +103,14 @@ def keep_last(
     a single task. Null keys form one group.
     """
     rest = [c for c in df.columns if c not in keys]
-    packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], F.struct(*rest).alias("_row"))
+    # Each column is packed once: the whole struct goes through the shuffle.
+    packed = F.struct(*order, *[c for c in rest if c not in order])
     aggs = [F.max(packed).alias("_last")]
     if count_as:
         aggs.append(F.count("*").alias(count_as))
     out = df.groupBy(*keys).agg(*aggs)
     extra = [count_as] if count_as else []
-    return out.select(*keys, *[F.col(f"_last._row.{c}").alias(c) for c in rest], *extra)
+    return out.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in rest], *extra)
 
 
 def dedup_keep_last(typed: DataFrame, spec: EntitySpec = EXOPLANETS, count_as: str | None = None) -> DataFrame:
@@ -130,18 +132,26 @@ class CleanedBatches:
 
 
 def clean_batches(
-    feed: DataFrame, extracts: DataFrame, spec: EntitySpec = EXOPLANETS
+    feed: DataFrame,
+    extracts: DataFrame,
+    spec: EntitySpec = EXOPLANETS,
+    store: Callable[[DataFrame], DataFrame] | None = None,
 ) -> CleanedBatches:
     """Typed, deduplicated and fingerprinted batch of every extract.
 
     An extract with any fractional year (in any row, kept or not) is rejected
     whole and reported. Every row of a batch carries the extract's landing
-    time, truncated to milliseconds, as ``load_dttm``.
+    time, truncated to milliseconds, as ``load_dttm``. ``store`` writes the list of
+    rejected extracts and returns it read back, so that it is worked out only once
+    where it is also a result.
     """
     typed = typed_rows(feed, spec)
     rejected = fractional_extracts(typed)
+    if store is not None:
+        rejected = store(rejected)
     # Both lists have one row per extract, so they are broadcast and no feed row moves for them.
-    survivors = dedup_keep_last(typed.join(F.broadcast(rejected), "extract_id", "left_anti"), spec)
+    accepted = typed.join(F.broadcast(rejected), "extract_id", "left_anti").drop("fractional")
+    survivors = dedup_keep_last(accepted, spec)
     landed = extracts.select("extract_id", F.date_trunc("millisecond", "landed_at").cast("timestamp_ntz").alias("load_dttm"))
     stamped = with_fingerprint(survivors, spec).join(F.broadcast(landed), "extract_id")
     rows = stamped.select("extract_id", *spec.business, "source_row_hash", "load_dttm")

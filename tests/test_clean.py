@@ -84,6 +84,22 @@ def test_dedup_independent_of_partitioning(spark, small):
     assert sorted(a.collect()) == sorted(b.collect())
 
 
+def test_batches_read_the_feed_once(spark, small):
+    plan = jobs.clean_batch(spark, small)._jdf.queryExecution().optimizedPlan()
+    files = [leaf.relation().location().rootPaths().mkString() for leaf in map(plan.collectLeaves().apply, range(plan.collectLeaves().size()))]
+    assert sorted(path.split("/")[-1] for path in files) == ["feed_extracts.parquet", "planet_feed.parquet", "rejected_extracts"]
+
+
+def test_the_last_row_of_a_group_is_packed_once(spark):
+    from lodestar.operators.clean import keep_last
+
+    rows = [(None, "x", 1, 7), (None, "y", 1, 7), ("a", None, 2, None), ("a", "z", 1, 9), ("b", None, None, None), ("b", "q", None, None)]
+    last = keep_last(spark.createDataFrame(rows, "k string, v string, n int, m int"), ["k"], ["n", "m"], "lines")
+    assert last.columns == ["k", "v", "n", "m", "lines"]
+    assert sorted(map(tuple, last.collect()), key=str) == [("a", None, 2, None, 2), ("b", "q", None, None, 2), (None, "y", 1, 7, 2)]
+    assert last._jdf.queryExecution().analyzed().toString().count("struct(") == 1
+
+
 def test_csv_extract_parses_quotes_and_headers(spark):
     from lodestar.sources.csv_landing import lowercase_header, parse_csv_files
 
